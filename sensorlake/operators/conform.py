@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import gps_time, publish_time, record_time_seconds
 from sensorlake.operators.keys import station_name
 from sensorlake.sources.tables import distinct_messages
-from sensorlake.specs import TIME_COLUMNS, CustomTopicSpec, TopicSpec, specs_of_kind
+from sensorlake.specs import KINDS, REGISTERED, TIME_COLUMNS, CustomTopicSpec, TopicSpec, specs_of_kind
 
 KEY_COLUMNS = ("bag_file_name", "msg_index", "bag_files_id")
 
@@ -55,17 +55,19 @@ def routed_messages(messages: DataFrame, specs: list[TopicSpec]) -> DataFrame:
     return distinct_messages(projected, *projected.columns)
 
 
-def output_columns(spec: TopicSpec) -> list[str]:
+def output_columns(spec: TopicSpec, keep_station: bool = False) -> list[str]:
     cols = list(KEY_COLUMNS)
     if spec.antenna is not None:
         cols.append("antenna")
     if spec.station:
         cols.append("base_station_messages_id")
+        if keep_station:
+            cols.append("base_station_name")
     return cols + spec.measure_columns + list(TIME_COLUMNS)
 
 
 def finish(routed: DataFrame, specs: list[TopicSpec], recordings: DataFrame,
-           stations: DataFrame | None = None) -> DataFrame:
+           stations: DataFrame | None = None, keep_station: bool = False) -> DataFrame:
     """Attach keys, derived columns and table column order to routed rows."""
     spec = specs[0]
     df = routed.join(recordings, "bag_file_name", "left")
@@ -76,13 +78,14 @@ def finish(routed: DataFrame, specs: list[TopicSpec], recordings: DataFrame,
     if spec.station:
         if stations is None:
             raise ValueError("GGA conforming needs the station dimension")
-        df = (df.join(stations.withColumnRenamed("base_station_name", "_station"), "_station", "left"))
+        df = (df.join(stations.withColumnRenamed("base_station_name", "_station"), "_station", "left")
+              .withColumnRenamed("_station", "base_station_name"))
     df = df.select(*[c for c in df.columns if c not in TIME_COLUMNS], *time_columns())
-    return df.select(*output_columns(spec))
+    return df.select(*output_columns(spec, keep_station))
 
 
 def conform_kind(messages: DataFrame, kind: str, recordings: DataFrame,
-                 stations: DataFrame | None = None) -> DataFrame:
+                 stations: DataFrame | None = None, keep_station: bool = False) -> DataFrame:
     """Conform every topic of one message kind (``gga``, ``gst``, ``vtg``, ``encoder``, ``trigger``, ``scan``).
 
     ``recordings`` is ``(bag_file_name, bag_files_id)``; ``stations`` is
@@ -90,7 +93,42 @@ def conform_kind(messages: DataFrame, kind: str, recordings: DataFrame,
     One row per distinct message; nothing is dropped and NULL fields stay NULL.
     """
     specs = specs_of_kind(kind)
-    return finish(routed_messages(messages, specs), specs, recordings, stations)
+    return finish(routed_messages(messages, specs), specs, recordings, stations, keep_station)
+
+
+def registered_messages(messages: DataFrame) -> DataFrame:
+    """Distinct messages of every registered topic with all field structs, deduplicated once."""
+    topics = [s.topic for s in REGISTERED]
+    structs = list(dict.fromkeys(s.struct for s in REGISTERED))
+    projected = messages.where(F.col("topic").isin(topics)).select(
+        "bag_file_name", "msg_index", "topic", "record_time_ns",
+        F.col("header.stamp.secs").alias("_secs"), F.col("header.stamp.nsecs").alias("_nsecs"), *structs)
+    return distinct_messages(projected, *projected.columns)
+
+
+def conform_all(messages: DataFrame | None, recordings: DataFrame, stations: DataFrame,
+                keep_station: bool = False, base: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every message kind conformed from one deduplicated frame (one scan, one shuffle reused).
+
+    ``base`` may pass the result of ``registered_messages`` already computed
+    (for example persisted for a job that writes every kind).
+    """
+    if base is None:
+        base = registered_messages(messages)
+    out = {}
+    for kind in KINDS:
+        specs = specs_of_kind(kind)
+        routed = base.where(F.col("topic").isin([s.topic for s in specs])).select(
+            "bag_file_name", "msg_index", "topic", "record_time_ns", "_secs", "_nsecs", *project_fields(specs))
+        out[kind] = finish(routed, specs, recordings, stations if kind == "gga" else None, keep_station)
+    return out
+
+
+def table_name_of(spec: TopicSpec) -> Column:
+    """Target table name of a conformed row of ``spec``'s kind (antenna-specific for GPS)."""
+    if spec.antenna is None:
+        return F.lit(spec.table)
+    return F.concat(F.lit("gps_spark_fun_"), F.col("antenna"), F.lit(f"_{spec.kind}"))
 
 
 def conform_custom(messages: DataFrame, spec: CustomTopicSpec, recordings: DataFrame) -> DataFrame:
