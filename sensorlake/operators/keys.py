@@ -92,20 +92,24 @@ def new_keys(stored: DataFrame, candidates: DataFrame, name_col: str, id_col: st
 
 
 def assign_row_ids(rows: DataFrame, group_col: str = "bag_files_id", position_col: str = "msg_index",
-                   start: int = 0, id_col: str = "id") -> DataFrame:
+                   start=0, id_col: str = "id", partition_by: str | None = None) -> DataFrame:
     """Number rows ``start + 1 .. start + N`` by ``(group_col, position_col)``, with no gaps.
 
     Positions must be unique within a group.  Ids do not depend on
     partitioning: each chunk of ``ROW_ID_CHUNK`` positions is numbered by a
     window of bounded size, then offset by the running count of earlier
-    chunks (a small aggregate).
+    chunks (a small aggregate).  With ``partition_by`` (for example a table
+    name) numbering restarts for each of its values; ``start`` may then be a
+    column holding each value's starting point.
     """
+    parts = [partition_by] if partition_by else []
     keyed = rows.withColumn("_chunk", F.floor(F.col(position_col) / F.lit(ROW_ID_CHUNK)).cast("bigint"))
-    counts = keyed.groupBy(group_col, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(group_col, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group_col, "_chunk",
+    counts = keyed.groupBy(*parts, group_col, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*parts).orderBy(group_col, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, group_col, "_chunk",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_offset"))
-    local = Window.partitionBy(group_col, "_chunk").orderBy(position_col)
-    return (keyed.join(offsets, [group_col, "_chunk"])
-            .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(local)).cast("bigint"))
+    local = Window.partitionBy(*parts, group_col, "_chunk").orderBy(position_col)
+    base = start if isinstance(start, F.Column) else F.lit(start)
+    return (keyed.join(offsets, [*parts, group_col, "_chunk"])
+            .withColumn(id_col, (base + F.col("_offset") + F.row_number().over(local)).cast("bigint"))
             .drop("_chunk", "_offset"))

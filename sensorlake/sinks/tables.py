@@ -1,10 +1,10 @@
 """Stored tables: Parquet datasets partitioned by recording.
 
-Writes range-partition rows on ``(bag_files_id, <order column>)`` before the
-write, so one long recording is spread over several tasks and files instead
-of landing in one task, while each task still writes contiguous recordings
-(few files per partition directory).  Reads filter on the partition column
-so only the matching directories are listed and scanned.
+Writes hash-partition rows on ``(bag_files_id, <order column> div CHUNK)``
+before the write, so one long recording is spread over several tasks and
+files instead of landing in one task, and sort each task's rows by recording
+and message order.  Reads filter on the partition column so only the
+matching directories are listed and scanned.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 PARTITION_COLUMN = "bag_files_id"
 
+# Rows of consecutive order values written by one task per recording (bounds task and file size).
+WRITE_CHUNK = 1 << 18
+
 
 def _order_column(df: DataFrame) -> str | None:
     for c in ("id", "msg_index"):
@@ -22,23 +25,31 @@ def _order_column(df: DataFrame) -> str | None:
     return None
 
 
-def layout_for_write(df: DataFrame, partition_col: str = PARTITION_COLUMN) -> DataFrame:
+def _cols(partition_col) -> list[str]:
+    return [partition_col] if isinstance(partition_col, str) else list(partition_col)
+
+
+def layout_for_write(df: DataFrame, partition_col=PARTITION_COLUMN) -> DataFrame:
     """Range-partition and sort rows so files follow recordings and message order."""
+    parts = _cols(partition_col)
     order = _order_column(df)
     if order is None:
-        return df.repartition(partition_col)
-    return df.repartitionByRange(partition_col, order).sortWithinPartitions(partition_col, order)
+        return df.repartition(*parts)
+    chunk = F.floor(F.col(order) / F.lit(WRITE_CHUNK))
+    return df.repartition(*[F.col(p) for p in parts], chunk).sortWithinPartitions(*parts, order)
 
 
-def append_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> None:
+def append_partitioned(df: DataFrame, path: str, partition_col=PARTITION_COLUMN) -> None:
     """Append rows to the table at ``path``, partitioned by ``partition_col``; never removes rows."""
-    layout_for_write(df, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    parts = _cols(partition_col)
+    layout_for_write(df, parts).write.mode("append").partitionBy(*parts).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col=PARTITION_COLUMN) -> None:
     """Overwrite only the partitions that ``df`` has rows for (dynamic partition overwrite)."""
-    (layout_for_write(df, partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    parts = _cols(partition_col)
+    (layout_for_write(df, parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def read_stored(spark: SparkSession, path: str, partition_col: str = PARTITION_COLUMN) -> DataFrame:
