@@ -15,7 +15,7 @@ from sensorlake.functions.times import ns_to_timestamp
 from sensorlake.operators import payloads as P
 from sensorlake.operators.joins import as_of_interval, asof_latest, validity_intervals, within_radius
 from sensorlake.plans.conformed import recordings
-from sensorlake.sources.tables import all_envelopes, distinct_messages, read_table
+from sensorlake.sources.tables import all_envelopes, distinct_envelopes, distinct_messages, read_table
 from sensorlake.specs import specs_of_kind
 
 GGA_TOPICS = [s.topic for s in specs_of_kind("gga")]
@@ -67,8 +67,9 @@ def recording_context(spark: SparkSession, root: str) -> DataFrame:
     pm = read_table(spark, root, "payload_messages").select(
         "bag_file_name", "msg_index", "topic", "record_time_ns", F.lit(None).cast("string").alias("base_station_name"))
     sensor_topics = eq.select("topic").distinct()
-    msgs = distinct_messages(bm.unionByName(pm).join(sensor_topics, "topic", "left_semi"),
-                             "topic", "record_time_ns", "base_station_name")
+    cols = ["topic", "record_time_ns", "base_station_name"]
+    msgs = (distinct_messages(bm.join(sensor_topics, "topic", "left_semi"), *cols)
+            .unionByName(distinct_messages(pm.join(sensor_topics, "topic", "left_semi"), *cols)))
     msgs = msgs.withColumn("_ts", ns_to_timestamp("record_time_ns"))
     intervals = validity_intervals(eq.select("topic", F.col("valid_from").cast("timestamp").alias("valid_from"),
                                              "sensor_id"), "topic", "valid_from", "sensor_id")
@@ -104,7 +105,7 @@ def trip_context(spark: SparkSession, root: str) -> DataFrame:
     listed = read_table(spark, root, "bag_listing").select(F.col("file_name").alias("bag_file_name")).distinct()
     listed_counts = pairs.join(listed, "bag_file_name", "left_semi").groupBy("trip_id").agg(
         F.count(F.lit(1)).cast("int").alias("listed_bags"))
-    per_bag = (distinct_messages(all_envelopes(spark, root))
+    per_bag = (distinct_envelopes(spark, root)
                .groupBy("bag_file_name").agg(F.count(F.lit(1)).alias("_n")))
     volume = pairs.join(per_bag, "bag_file_name").groupBy("trip_id").agg(F.sum("_n").alias("message_count"))
     out = base.join(listed_counts, "trip_id", "left").join(volume, "trip_id", "left")

@@ -172,3 +172,95 @@ def append_table(spark: SparkSession, root: str) -> DataFrame:
     append_partitioned(front, path)
     stored = spark.read.parquet(path)
     return stored.groupBy("bag_files_id").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# ---- reference SQL (DuckDB, over views named after the input tables) -----------------------
+
+_DUCK_TYPES = {"double": "DOUBLE", "float": "FLOAT", "int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR",
+               "array<float>": "FLOAT[]"}
+
+# Recordings ranked by name over both message tables.
+RECORDINGS_SQL = """SELECT bag_file_name, CAST(row_number() OVER (ORDER BY bag_file_name) AS INTEGER) AS bag_files_id
+FROM (SELECT bag_file_name FROM bag_messages UNION SELECT bag_file_name FROM payload_messages) n"""
+
+# Station names of all GGA fixes ranked by name.
+STATIONS_SQL = """SELECT name, CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS id FROM (
+  SELECT DISTINCT trim(struct_extract(gga, 'BaseStationID'), '"') AS name FROM bag_messages
+  WHERE topic IN ('/GPS_SparkFun_Front_GGA', '/GPS_SparkFun_RearLeft_GGA', '/GPS_SparkFun_RearRight_GGA')
+    AND struct_extract(gga, 'BaseStationID') IS NOT NULL) s"""
+
+TIME_COLUMNS_SQL = """CAST(struct_extract(struct_extract(m.header, 'stamp'), 'secs') AS BIGINT) AS ros_seconds,
+  CAST(struct_extract(struct_extract(m.header, 'stamp'), 'nsecs') AS BIGINT) AS ros_nanoseconds,
+  CAST(struct_extract(struct_extract(m.header, 'stamp'), 'secs') AS DOUBLE)
+    + CAST(struct_extract(struct_extract(m.header, 'stamp'), 'nsecs') AS DOUBLE) / CAST(1e9 AS DOUBLE) AS ros_publish_time,
+  CAST(m.record_time_ns AS DOUBLE) / CAST(1e9 AS DOUBLE) AS ros_record_time"""
+
+
+def conformed_sql(kind: str) -> str:
+    """DuckDB SQL giving the conformed rows of one message kind."""
+    specs = specs_of_kind(kind)
+    spec = specs[0]
+    topics = ", ".join(f"'{s.topic}'" for s in specs)
+    cols = []
+    if spec.antenna is not None:
+        cases = " ".join(f"WHEN '{s.topic}' THEN '{s.antenna}'" for s in specs)
+        cols.append(f"CASE m.topic {cases} END AS antenna")
+    if spec.station:
+        cols.append("st.id AS base_station_messages_id")
+    for f in spec.fields:
+        cols.append(f"CAST(struct_extract(m.{spec.struct}, '{f.source}') AS {_DUCK_TYPES[f.dtype]}) AS {f.column}")
+        if spec.gps_time and f.column == "gpsmicrosecs":
+            cols.append(f"CAST(struct_extract(m.{spec.struct}, 'GPSSecs') AS DOUBLE) + "
+                        f"CAST(struct_extract(m.{spec.struct}, 'GPSMicroSecs') AS DOUBLE) / CAST(1e6 AS DOUBLE) AS gpstime")
+    station_join = ""
+    if spec.station:
+        station_join = (f"LEFT JOIN ({STATIONS_SQL}) st ON st.name = trim(struct_extract(m.gga, 'BaseStationID'), '\"')")
+    body = ",\n  ".join(cols)
+    return f"""WITH m AS (SELECT * FROM bag_messages WHERE topic IN ({topics})
+  QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1)
+SELECT m.bag_file_name, m.msg_index, rec.bag_files_id,
+  {body},
+  {TIME_COLUMNS_SQL}
+FROM m JOIN ({RECORDINGS_SQL}) rec USING (bag_file_name)
+{station_join}"""
+
+
+CONFORMED_GGA_SQL = conformed_sql("gga")
+CONFORMED_GST_SQL = conformed_sql("gst")
+CONFORMED_VTG_SQL = conformed_sql("vtg")
+CONFORMED_ENCODER_SQL = conformed_sql("encoder")
+CONFORMED_TRIGGER_SQL = conformed_sql("trigger")
+CONFORMED_SCAN_SQL = conformed_sql("scan")
+
+# The log topic conformed by the custom spec: its text as one column.
+CONFORMED_ROSOUT_SQL = f"""WITH m AS (SELECT * FROM bag_messages WHERE topic = '/rosout'
+  QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1)
+SELECT m.bag_file_name, m.msg_index, rec.bag_files_id, m.raw_text AS rosout_text,
+  {TIME_COLUMNS_SQL}
+FROM m JOIN ({RECORDINGS_SQL}) rec USING (bag_file_name)"""
+
+# The single GGA table: the antenna becomes the position column.
+SINGLE_GGA_TABLE_SQL = f"""SELECT * RENAME (antenna AS gps_gga_postion) FROM ({CONFORMED_GGA_SQL}) g"""
+
+# Front fixes of the default recording.
+FRONT_FIXES_SQL = f"""SELECT * EXCLUDE (bag_file_name, antenna) FROM ({CONFORMED_GGA_SQL}) g
+WHERE antenna = 'front' AND bag_file_name = '{DEFAULT_RECORDING}'"""
+
+# Encoder rows of the default recording, without the error flags.
+ENCODER_OF_RECORDING_SQL = f"""SELECT bag_file_name, msg_index, bag_files_id, encoder_mode, c1, c2, c3, c4, p1, e1,
+  ros_seconds, ros_nanoseconds, ros_publish_time, ros_record_time
+FROM ({CONFORMED_ENCODER_SQL}) e WHERE bag_file_name = '{DEFAULT_RECORDING}'"""
+
+# Recording ids of three looked-up names (exact match).
+RECORDING_ID_LOOKUP_SQL = f"""SELECT v.value, rec.bag_files_id AS id FROM (VALUES
+  ('{LOOKUP_VALUES[0]}'), ('{LOOKUP_VALUES[1]}'), ('{LOOKUP_VALUES[2]}')) v(value)
+LEFT JOIN ({RECORDINGS_SQL}) rec ON rec.bag_file_name = v.value"""
+
+# Encoder row ids by recording then message.
+ENCODER_ROW_IDS_SQL = f"""SELECT bag_file_name, msg_index, bag_files_id,
+  CAST(row_number() OVER (ORDER BY bag_files_id, msg_index) AS BIGINT) AS id
+FROM ({CONFORMED_ENCODER_SQL}) e"""
+
+# Front GGA rows per recording after appending the batch twice.
+FRONT_GGA_TWICE_SQL = f"""SELECT bag_files_id, 2 * count(*) AS row_count FROM ({CONFORMED_GGA_SQL}) g
+WHERE antenna = 'front' GROUP BY bag_files_id"""

@@ -448,3 +448,114 @@ def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
     ids = spark.read.parquet(dim_path).select(F.col("bag_files_id").alias("id")).unionByName(
         spark.createDataFrame([(i,) for i in EXTRA_DELETE_IDS], "id int"))
     return delete_ids(spark, dim_path, f"{work}/tables", [s.table for s in REGISTERED], ids, work)
+
+
+# ---- per-topic CSV files and keyed merges ----------------------------------------------------
+
+def topic_frames(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, str]]:
+    """Formatted lines ``(path, topic, header_key, seq, line)`` of every recording and registered topic,
+    plus the LiDAR packet index, with one header per table."""
+    kinds = conform_all(read_table(spark, root, "bag_messages"), recordings(spark, root), stations(spark, root))
+    lines, headers = None, {}
+    for kind_name in KINDS:
+        spec = specs_of_kind(kind_name)[0]
+        cols = [c for c in spec.stored_columns if c != "id"]
+        for s in specs_of_kind(kind_name):
+            headers[s.table] = header_line(cols)
+        part = _text_arrays(kinds[kind_name]).select(
+            "bag_file_name", _topic_of(spec).alias("topic"), table_name_of(spec).alias("header_key"),
+            F.col("msg_index").alias("seq"), csv_line(cols).alias("line"))
+        lines = part if lines is None else lines.unionByName(part)
+    lidar = P.index_lidar_packets(read_table(spark, root, "payload_messages"), recordings(spark, root),
+                                  read_table(spark, root, "equipment"))
+    lidar_cols = ["bag_files_id", "hash_tag", "location", "file_size", "file_time", "ros_seconds",
+                  "ros_nanoseconds", "ros_publish_time", "ros_record_time"]
+    topic = None
+    for t, table in LIDAR_TABLES:
+        cond = F.col("table_name") == F.lit(table)
+        topic = F.when(cond, F.lit(t)) if topic is None else topic.when(cond, F.lit(t))
+        headers[table] = header_line(lidar_cols)
+    lines = lines.unionByName(lidar.select("bag_file_name", topic.alias("topic"), F.col("table_name").alias("header_key"),
+                                           F.col("msg_index").alias("seq"), csv_line(lidar_cols).alias("line")))
+    return lines.withColumn("path", export_path("bag_file_name", "topic")), headers
+
+
+def write_topic_csv(spark: SparkSession, root: str, out_root: str, skip=DEFAULT_EXPORT_SKIP) -> DataFrame:
+    """One headed CSV per recording and topic below ``out_root``; never overwrites.
+
+    Returns ``(path, topic, status, row_count)`` per recording and topic with
+    rows: ``written``, ``kept`` (the file existed; left unchanged) or
+    ``skipped`` (topic on the skip list).
+    """
+    work = new_work_dir(spark, "topic-csv")
+    lines, headers = topic_frames(spark, root)
+    lines = lines.persist()
+    try:
+        skipped = lines.where(F.col("topic").isin(list(skip))).select("path", "topic").distinct()
+        todo = lines.where(~F.col("topic").isin(list(skip)))
+        report = write_text_files(spark, todo.select("path", "header_key", "seq", "line"), out_root, headers, work)
+        topics = todo.select("path", "topic").distinct()
+        out = report.join(topics, "path").select("path", "topic", "status", "row_count").unionByName(
+            skipped.select("path", "topic", F.lit("skipped").alias("status"), F.lit(0).cast("bigint").alias("row_count")))
+        out.write.parquet(f"{work}/report")
+    finally:
+        lines.unpersist()
+    return spark.read.parquet(f"{work}/report")
+
+
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the incremental ingest log (parsed recordings) into the trip catalog's recordings table.
+
+    Matched rows take the log's size, times and parsed flag and keep their
+    trip and path; unmatched log rows are inserted; the merged table is staged
+    before it replaces the target.  A repeated source key fails and changes nothing.
+    """
+    from sensorlake.plans.catalog import bag_catalog_rows
+    from sensorlake.streaming.incremental import ingest_incremental
+
+    work = new_work_dir(spark, "upsert")
+    target_path = f"{work}/bag_catalog"
+    bag_catalog_rows(spark, root).write.parquet(target_path)
+    source = ingest_incremental(spark, root).where(F.col("parsed")).select(
+        "bag_file_name", "bag_file_size", "time_started", "time_ended", "parsed")
+    merged = merge_by_key(spark.read.parquet(target_path), source, ["bag_file_name"],
+                          ["bag_file_size", "time_started", "time_ended", "parsed"])
+    merged.write.parquet(f"{work}/staged")
+    spark.read.parquet(f"{work}/staged").write.mode("overwrite").parquet(target_path)
+    return spark.read.parquet(target_path).select("bag_file_name", "trip_id", "bag_file_size", "bag_file_path",
+                                                  "time_started", "time_ended", "parsed")
+
+
+def create_drop_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the typed tables of every schema family, load the raw family's sensor tables, drop them all.
+
+    Each conformed table is inserted by position into its created table, so a
+    column order or type that does not match the definition fails the insert.
+    Returns ``(family, table_name, column_count, rows_loaded)`` recorded before the drop.
+    """
+    from sensorlake.sinks import ddl
+
+    work = new_work_dir(spark, "ddl")
+    spaces = ddl.create_tables(spark, f"{work}/tables")
+    try:
+        kinds = conform_all(read_table(spark, root, "bag_messages"), recordings(spark, root), stations(spark, root))
+        raw = spaces["raw"]
+        for kind in KINDS:
+            for s in specs_of_kind(kind):
+                df = kinds[kind]
+                if s.antenna is not None:
+                    df = df.where(F.col("antenna") == s.antenna)
+                rows = assign_row_ids(df, "bag_files_id", "msg_index").select(*s.stored_columns)
+                # Partition columns go last in a partitioned table's insert order.
+                order = [c for c in s.stored_columns if c != "bag_files_id"] + ["bag_files_id"]
+                rows.select(*order).write.insertInto(f"{raw}.{s.table}")
+        report = []
+        for family, tables in ddl.families().items():
+            for table, cols in tables.items():
+                n = spark.table(f"{spaces[family]}.{table}").count()
+                report.append((family, table, len(cols), n))
+        spark.createDataFrame(report, "family string, table_name string, column_count int, rows_loaded bigint") \
+            .write.parquet(f"{work}/report")
+    finally:
+        ddl.drop_tables(spark, spaces)
+    return spark.read.parquet(f"{work}/report")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.stats import consecutive_gaps, exact_median
-from sensorlake.sources.tables import all_envelopes, distinct_messages, read_table
+from sensorlake.sources.tables import all_envelopes, distinct_envelopes, distinct_messages, read_table
 from sensorlake.specs import DEFAULT_TOPICS, LIDAR_TABLES, REGISTERED, ROUTES
 
 # Rows of each recording and topic shown by the preview.
@@ -38,7 +38,7 @@ def topic_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per recording and topic: message type, count and frequency (1 / median record-time gap)."""
-    msgs = distinct_messages(all_envelopes(spark, root), "topic", "msg_type", "record_time_ns")
+    msgs = distinct_envelopes(spark, root)
     keys = ["bag_file_name", "topic"]
     base = msgs.groupBy(*keys).agg(F.min("msg_type").alias("msg_type"),
                                    F.count(F.lit(1)).alias("message_count"))
@@ -57,7 +57,7 @@ def preview_rows(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataF
     group in every task before the shuffle, so a long recording sends ``n``
     rows per task, not all of its rows.
     """
-    msgs = distinct_messages(all_envelopes(spark, root), "topic", "record_time_ns")
+    msgs = distinct_envelopes(spark, root)
     w = Window.partitionBy("bag_file_name", "topic").orderBy("msg_index")
     ranked = msgs.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("position") <= n).select("bag_file_name", "topic", "msg_index", "position",
@@ -66,7 +66,7 @@ def preview_rows(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataF
 
 def route_topics(spark: SparkSession, root: str) -> DataFrame:
     """Each topic found in recordings with its target table, or NULL and ``registered`` false."""
-    msgs = distinct_messages(all_envelopes(spark, root), "topic")
+    msgs = distinct_envelopes(spark, root)
     counts = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("message_count"))
     routed = counts.join(F.broadcast(routes_frame(spark)), "topic", "left")
     return routed.select("topic", "table_name", F.col("table_name").isNotNull().alias("registered"),
@@ -85,10 +85,9 @@ READ_TOPICS = DEFAULT_TOPICS + tuple(t for t, _ in LIDAR_TABLES)
 
 def read_bag(spark: SparkSession, root: str, topics=READ_TOPICS) -> DataFrame:
     """One envelope row per distinct message on ``topics``, with the header stamp."""
-    env = all_envelopes(spark, root, "header").where(F.col("topic").isin(list(topics)))
-    env = env.select("bag_file_name", "msg_index", "topic", "msg_type", "record_time_ns",
-                     F.col("header.stamp.secs").alias("secs"), F.col("header.stamp.nsecs").alias("nsecs"))
-    return distinct_messages(env, *env.columns)
+    env = distinct_envelopes(spark, root, "header").where(F.col("topic").isin(list(topics)))
+    return env.select("bag_file_name", "msg_index", "topic", "msg_type", "record_time_ns",
+                      F.col("header.stamp.secs").alias("secs"), F.col("header.stamp.nsecs").alias("nsecs"))
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +102,71 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("bag_file_name")
     return counts.select("bag_file_name", "table_name", "row_count", "column_count",
                          F.count(F.lit(1)).over(w).cast("int").alias("tables_handled"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_ENVELOPES_SQL = """SELECT bag_file_name, msg_index, topic, msg_type, record_time_ns FROM bag_messages
+UNION ALL SELECT bag_file_name, msg_index, topic, msg_type, record_time_ns FROM payload_messages"""
+
+_DISTINCT_ENVELOPES_SQL = """SELECT * FROM (SELECT bag_file_name, msg_index, topic, msg_type, record_time_ns
+  FROM bag_messages QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) b
+UNION ALL
+SELECT * FROM (SELECT bag_file_name, msg_index, topic, msg_type, record_time_ns
+  FROM payload_messages QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) p"""
+
+FIRST_SEEN_TOPICS_SQL = f"""WITH f AS (SELECT bag_file_name, topic, min(msg_index) AS first_msg_index
+  FROM ({_ENVELOPES_SQL}) e GROUP BY bag_file_name, topic)
+SELECT bag_file_name, topic, first_msg_index,
+  CAST(rank() OVER (PARTITION BY bag_file_name ORDER BY first_msg_index) AS INTEGER) AS topic_order FROM f"""
+
+LAST_FIELD_NAMES_SQL = """SELECT bag_file_name, topic, arg_max(field_names, msg_index) AS field_names
+FROM bag_messages GROUP BY bag_file_name, topic"""
+
+TOPIC_RATES_SQL = f"""WITH e AS ({_DISTINCT_ENVELOPES_SQL}),
+g AS (SELECT bag_file_name, topic,
+  record_time_ns - lag(record_time_ns) OVER (PARTITION BY bag_file_name, topic ORDER BY record_time_ns) AS gap FROM e),
+m AS (SELECT bag_file_name, topic, median(gap) AS med FROM g WHERE gap IS NOT NULL GROUP BY bag_file_name, topic),
+b AS (SELECT bag_file_name, topic, min(msg_type) AS msg_type, count(*) AS message_count FROM e
+  GROUP BY bag_file_name, topic)
+SELECT b.bag_file_name, b.topic, b.msg_type, b.message_count,
+  CASE WHEN m.med > 0 THEN CAST(1e9 AS DOUBLE) / m.med END AS frequency_hz
+FROM b LEFT JOIN m USING (bag_file_name, topic)"""
+
+FIRST_THREE_MESSAGES_SQL = f"""SELECT bag_file_name, topic, msg_index, position, record_time_ns FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY bag_file_name, topic ORDER BY msg_index) AS INTEGER) AS position
+  FROM ({_DISTINCT_ENVELOPES_SQL}) e) r WHERE position <= 3"""
+
+_ROUTES_VALUES = ", ".join(f"('{t}', '{n}')" for t, n in ROUTES)
+
+TOPIC_ROUTES_SQL = f"""WITH c AS (SELECT topic, count(*) AS message_count FROM ({_DISTINCT_ENVELOPES_SQL}) e
+  GROUP BY topic)
+SELECT c.topic, r.table_name, r.table_name IS NOT NULL AS registered, c.message_count
+FROM c LEFT JOIN (VALUES {_ROUTES_VALUES}) r(topic, table_name) USING (topic)"""
+
+_DEFAULT_TOPICS_LIST = ", ".join(f"'{t}'" for t in DEFAULT_TOPICS)
+
+DEFAULT_TOPIC_MESSAGES_SQL = f"""SELECT bag_file_name, msg_index, topic FROM bag_messages
+WHERE topic IN ({_DEFAULT_TOPICS_LIST}) QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1"""
+
+_READ_TOPICS_LIST = ", ".join(f"'{t}'" for t in READ_TOPICS)
+
+ENVELOPES_ON_TOPICS_SQL = f"""SELECT * FROM (
+  SELECT bag_file_name, msg_index, topic, msg_type, record_time_ns,
+    struct_extract(struct_extract(header, 'stamp'), 'secs') AS secs,
+    struct_extract(struct_extract(header, 'stamp'), 'nsecs') AS nsecs FROM bag_messages
+  WHERE topic IN ({_READ_TOPICS_LIST}) QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) b
+UNION ALL
+SELECT * FROM (
+  SELECT bag_file_name, msg_index, topic, msg_type, record_time_ns,
+    struct_extract(struct_extract(header, 'stamp'), 'secs'), struct_extract(struct_extract(header, 'stamp'), 'nsecs')
+  FROM payload_messages
+  WHERE topic IN ({_READ_TOPICS_LIST}) QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) p"""
+
+_TABLE_COLUMNS_VALUES = ", ".join(f"('{s.topic}', '{s.table}', {len(s.stored_columns)})" for s in REGISTERED)
+
+LOAD_SIZES_SQL = f"""WITH c AS (SELECT m.bag_file_name, t.table_name, t.column_count, count(*) AS row_count
+  FROM ({DEFAULT_TOPIC_MESSAGES_SQL}) m JOIN (VALUES {_TABLE_COLUMNS_VALUES}) t(topic, table_name, column_count)
+  USING (topic) GROUP BY m.bag_file_name, t.table_name, t.column_count)
+SELECT bag_file_name, table_name, row_count, CAST(column_count AS INTEGER) AS column_count,
+  CAST(count(*) OVER (PARTITION BY bag_file_name) AS INTEGER) AS tables_handled FROM c"""

@@ -38,6 +38,20 @@ def all_envelopes(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     return bm.unionByName(pm)
 
 
+def distinct_envelopes(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """Envelopes of every distinct message of both tables.
+
+    Copies of a message occur within one table; the two tables number their
+    messages independently, so the same ``(bag_file_name, msg_index)`` can name
+    a sensor message and a payload message.  Each table is deduplicated on its
+    own, then the two are unioned.
+    """
+    cols = ["bag_file_name", "msg_index", "topic", "msg_type", "record_time_ns", *extra]
+    bm = distinct_messages(read_table(spark, root, "bag_messages").select(*cols), *cols)
+    pm = distinct_messages(read_table(spark, root, "payload_messages").select(*cols), *cols)
+    return bm.unionByName(pm)
+
+
 def recording_names(spark: SparkSession, root: str) -> DataFrame:
     """Distinct recording names of both message tables."""
     bm = read_table(spark, root, "bag_messages").select("bag_file_name")
