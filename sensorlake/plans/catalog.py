@@ -181,3 +181,119 @@ def index_lidar_packets(spark: SparkSession, root: str) -> DataFrame:
 def index_camera_frames(spark: SparkSession, root: str) -> DataFrame:
     """Camera frames of camera recordings indexed by MD5 file name, unique per topic and name."""
     return P.index_camera_frames(read_table(spark, root, "payload_messages"), recordings(spark, root))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_SPAN_SQL = """SELECT bag_file_name, make_timestamp(CAST(floor(min(t) / 1000) AS BIGINT)) AS time_started,
+  make_timestamp(CAST(floor(max(t) / 1000) AS BIGINT)) AS time_ended
+FROM (SELECT bag_file_name, record_time_ns AS t FROM bag_messages
+  UNION ALL SELECT bag_file_name, record_time_ns FROM payload_messages) e GROUP BY bag_file_name"""
+
+TRIP_RECORDINGS_SQL = f"""WITH p AS (SELECT DISTINCT trip_id, unnest(bag_file_names) AS bag_file_name FROM trips),
+l AS (SELECT file_name, arg_min(size_bytes, path) AS bag_file_size, min(path) AS bag_file_path FROM bag_listing
+  GROUP BY file_name)
+SELECT p.trip_id, p.bag_file_name, l.bag_file_size, l.bag_file_path,
+  s.time_started AT TIME ZONE 'UTC' AS time_started, s.time_ended AT TIME ZONE 'UTC' AS time_ended, false AS parsed
+FROM p LEFT JOIN l ON l.file_name = p.bag_file_name LEFT JOIN ({_SPAN_SQL}) s USING (bag_file_name)
+WHERE p.bag_file_name IS NOT NULL"""
+
+_DISTINCT_BOTH_SQL = """SELECT bag_file_name, msg_index FROM (SELECT DISTINCT bag_file_name, msg_index FROM bag_messages) b
+UNION ALL SELECT bag_file_name, msg_index FROM (SELECT DISTINCT bag_file_name, msg_index FROM payload_messages) p"""
+
+TRIP_SUMMARY_SQL = f"""WITH p AS (SELECT DISTINCT trip_id, unnest(bag_file_names) AS bag_file_name FROM trips),
+lb AS (SELECT trip_id, count(*) AS n FROM p WHERE bag_file_name IN (SELECT file_name FROM bag_listing) GROUP BY trip_id),
+v AS (SELECT p.trip_id, count(*) AS n FROM p JOIN ({_DISTINCT_BOTH_SQL}) m USING (bag_file_name) GROUP BY p.trip_id)
+SELECT t.trip_id, t.trip_name, t.trip_date,
+  CAST(len(list_distinct(list_transform(t.crew, lambda c: [c.first_name, c.last_name]))) AS INTEGER) AS crew_count,
+  list_sort(list_distinct(list_transform(list_filter(t.crew, lambda c: c.drove AND c.first_name IS NOT NULL
+    AND c.last_name IS NOT NULL), lambda c: c.first_name || ' ' || c.last_name))) AS drivers,
+  list_sort(list_distinct(t.stations_planned)) AS stations_planned,
+  list_sort(list_distinct(t.stations_visited)) AS stations_visited,
+  lower(trim(t.conditions.weather_condition)) AS weather, t.conditions.road_wet AS road_wet,
+  CAST(len(list_distinct(t.bag_file_names)) AS INTEGER) AS bag_count,
+  CAST(coalesce(lb.n, 0) AS INTEGER) AS listed_bags, CAST(coalesce(v.n, 0) AS BIGINT) AS message_count
+FROM trips t LEFT JOIN lb USING (trip_id) LEFT JOIN v USING (trip_id)"""
+
+LATEST_FIX_PER_SCAN_SQL = f"""WITH s AS (SELECT DISTINCT bag_file_name, msg_index, record_time_ns FROM bag_messages
+  WHERE topic = '{SCAN_TOPIC}'),
+f AS (SELECT DISTINCT bag_file_name, msg_index, record_time_ns, struct_extract(gga, 'Latitude') AS lat,
+  struct_extract(gga, 'Longitude') AS lon, struct_extract(gga, 'Altitude') AS alt FROM bag_messages
+  WHERE topic = '{FRONT_GGA}' AND struct_extract(gga, 'Latitude') IS NOT NULL
+    AND struct_extract(gga, 'Longitude') IS NOT NULL AND NOT isnan(struct_extract(gga, 'Latitude'))
+    AND NOT isnan(struct_extract(gga, 'Longitude'))),
+best AS (SELECT s.bag_file_name, s.msg_index,
+  arg_max({{'i': f.msg_index, 'lat': f.lat, 'lon': f.lon, 'alt': f.alt}}, {{'t': f.record_time_ns, 'i': f.msg_index}}) AS b
+  FROM s JOIN f ON f.bag_file_name = s.bag_file_name AND f.record_time_ns <= s.record_time_ns
+    AND f.record_time_ns >= s.record_time_ns - {POSE_TOLERANCE_NS}
+  GROUP BY s.bag_file_name, s.msg_index)
+SELECT s.bag_file_name, s.msg_index, best.b.i AS fix_msg_index, best.b.lat AS latitude, best.b.lon AS longitude,
+  best.b.alt AS altitude FROM s LEFT JOIN best USING (bag_file_name, msg_index)"""
+
+STATION_NEIGHBOURS_SQL = f"""WITH f AS (SELECT DISTINCT bag_file_name, msg_index, struct_extract(gga, 'Latitude') AS lat,
+  struct_extract(gga, 'Longitude') AS lon FROM bag_messages
+  WHERE topic IN ({", ".join(f"'{t}'" for t in GGA_TOPICS)}) AND struct_extract(gga, 'Latitude') IS NOT NULL
+    AND struct_extract(gga, 'Longitude') IS NOT NULL AND NOT isnan(struct_extract(gga, 'Latitude'))
+    AND NOT isnan(struct_extract(gga, 'Longitude'))),
+d AS (SELECT b.base_station_name, f.bag_file_name, f.msg_index,
+  2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin(radians(f.lat - b.latitude) / 2), 2)
+    + cos(radians(b.latitude)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - b.longitude) / 2), 2)))) AS distance_m
+  FROM base_stations b, f)
+SELECT * FROM d WHERE distance_m <= {STATION_RADIUS_M}"""
+
+_REC_SQL = """SELECT bag_file_name, CAST(row_number() OVER (ORDER BY bag_file_name) AS INTEGER) AS bag_files_id
+FROM (SELECT bag_file_name FROM bag_messages UNION SELECT bag_file_name FROM payload_messages) n"""
+
+LIDAR_INDEX_SQL = f"""WITH p AS (SELECT bag_file_name, msg_index, topic,
+  CASE topic WHEN '/velodyne_packets' THEN 'velodyne_lidar' ELSE 'ouster_lidar' END AS table_name, record_time_ns,
+  struct_extract(struct_extract(header, 'stamp'), 'secs') AS secs,
+  struct_extract(struct_extract(header, 'stamp'), 'nsecs') AS nsecs, sha256(data) AS hash_tag,
+  CAST(octet_length(data) AS BIGINT) AS file_size FROM payload_messages
+  WHERE topic IN ('/velodyne_packets', '/ouster_packets') AND data IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1),
+k AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY table_name, hash_tag
+  ORDER BY record_time_ns, bag_file_name, msg_index) = 1),
+loc AS (SELECT topic, arg_max(mount_location, valid_from) AS location FROM equipment WHERE topic IS NOT NULL
+  GROUP BY topic)
+SELECT k.table_name, k.hash_tag, rec.bag_files_id, k.bag_file_name, k.msg_index, loc.location, k.file_size,
+  CAST(k.secs AS DOUBLE) + CAST(k.nsecs AS DOUBLE) / CAST(1e9 AS DOUBLE) AS file_time,
+  k.secs AS ros_seconds, k.nsecs AS ros_nanoseconds,
+  CAST(k.secs AS DOUBLE) + CAST(k.nsecs AS DOUBLE) / CAST(1e9 AS DOUBLE) AS ros_publish_time,
+  CAST(k.record_time_ns AS DOUBLE) / CAST(1e9 AS DOUBLE) AS ros_record_time
+FROM k LEFT JOIN ({_REC_SQL}) rec USING (bag_file_name) LEFT JOIN loc USING (topic)"""
+
+CAMERA_INDEX_SQL = f"""WITH p AS (SELECT bag_file_name, msg_index, topic, record_time_ns,
+  struct_extract(struct_extract(header, 'stamp'), 'secs') AS seconds,
+  struct_extract(struct_extract(header, 'stamp'), 'nsecs') AS nanoseconds, md5(data) AS file_name,
+  CAST(octet_length(data) AS BIGINT) AS image_size FROM payload_messages
+  WHERE length(bag_file_name) > 37 AND contains(topic, '/image') AND data IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1),
+k AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY topic, file_name
+  ORDER BY record_time_ns, bag_file_name, msg_index) = 1)
+SELECT k.topic, k.file_name, rec.bag_files_id, k.bag_file_name, k.msg_index, k.image_size, k.seconds, k.nanoseconds,
+  CAST(k.seconds AS DOUBLE) + CAST(k.nanoseconds AS DOUBLE) / CAST(1e9 AS DOUBLE) AS time,
+  CAST(k.record_time_ns AS DOUBLE) / CAST(1e9 AS DOUBLE) AS record_time
+FROM k LEFT JOIN ({_REC_SQL}) rec USING (bag_file_name)"""
+
+SENSOR_CONTEXT_SQL = f"""WITH m AS (
+  SELECT * FROM (SELECT bag_file_name, msg_index, topic, record_time_ns,
+    CASE WHEN topic IN ({", ".join(f"'{t}'" for t in GGA_TOPICS)})
+      THEN trim(struct_extract(gga, 'BaseStationID'), '"') END AS base_station_name FROM bag_messages
+    QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) b
+  UNION ALL
+  SELECT * FROM (SELECT bag_file_name, msg_index, topic, record_time_ns, CAST(NULL AS VARCHAR) FROM payload_messages
+    QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) p),
+ms AS (SELECT * FROM m WHERE topic IN (SELECT topic FROM equipment WHERE topic IS NOT NULL)),
+sens AS (SELECT ms.bag_file_name, ms.msg_index, arg_min(e.sensor_id, {{'v': -epoch_us(e.valid_from), 'i': e.sensor_id}}) AS sensor_id
+  FROM ms JOIN equipment e ON e.topic = ms.topic
+    AND epoch_us(e.valid_from) <= CAST(floor(ms.record_time_ns / 1000) AS BIGINT)
+  GROUP BY ms.bag_file_name, ms.msg_index, ms.topic),
+tr AS (SELECT bag_file_name, min(trip_id) AS trip_id FROM (SELECT trip_id, unnest(bag_file_names) AS bag_file_name
+  FROM trips) x GROUP BY bag_file_name)
+SELECT ms.bag_file_name, ms.msg_index, ms.topic, sens.sensor_id, tr.trip_id, t.trip_name, t.vehicle_name,
+  ms.base_station_name,
+  CASE WHEN ms.base_station_name IS NULL THEN NULL
+       ELSE ms.base_station_name IN (SELECT base_station_name FROM base_stations) END AS station_known
+FROM ms LEFT JOIN sens ON sens.bag_file_name = ms.bag_file_name AND sens.msg_index = ms.msg_index
+  AND sens.sensor_id IN (SELECT sensor_id FROM equipment WHERE topic = ms.topic)
+LEFT JOIN tr ON tr.bag_file_name = ms.bag_file_name LEFT JOIN trips t ON t.trip_id = tr.trip_id"""

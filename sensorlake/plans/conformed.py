@@ -196,8 +196,8 @@ TIME_COLUMNS_SQL = """CAST(struct_extract(struct_extract(m.header, 'stamp'), 'se
   CAST(m.record_time_ns AS DOUBLE) / CAST(1e9 AS DOUBLE) AS ros_record_time"""
 
 
-def conformed_sql(kind: str) -> str:
-    """DuckDB SQL giving the conformed rows of one message kind."""
+def conformed_sql(kind: str, keep_station: bool = False) -> str:
+    """DuckDB SQL giving the conformed rows of one message kind (optionally with the station name)."""
     specs = specs_of_kind(kind)
     spec = specs[0]
     topics = ", ".join(f"'{s.topic}'" for s in specs)
@@ -207,6 +207,8 @@ def conformed_sql(kind: str) -> str:
         cols.append(f"CASE m.topic {cases} END AS antenna")
     if spec.station:
         cols.append("st.id AS base_station_messages_id")
+        if keep_station:
+            cols.append("trim(struct_extract(m.gga, 'BaseStationID'), '\"') AS base_station_name")
     for f in spec.fields:
         cols.append(f"CAST(struct_extract(m.{spec.struct}, '{f.source}') AS {_DUCK_TYPES[f.dtype]}) AS {f.column}")
         if spec.gps_time and f.column == "gpsmicrosecs":

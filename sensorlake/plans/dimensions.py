@@ -187,3 +187,76 @@ def scan_array_text(spark: SparkSession, root: str) -> DataFrame:
                       F.size("r").cast("int").alias("n_ranges"),
                       F.when(F.col("i").isNotNull(), F.size("i")).cast("int").alias("n_intensities"),
                       ok.alias("roundtrip_ok"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_GGA_LIST = ", ".join(f"'{t}'" for t in GGA_TOPICS)
+
+_GGA_STATION_ROWS_SQL = f"""SELECT bag_file_name, msg_index, record_time_ns,
+  trim(struct_extract(gga, 'BaseStationID'), '"') AS name FROM bag_messages
+WHERE topic IN ({_GGA_LIST}) AND struct_extract(gga, 'BaseStationID') IS NOT NULL"""
+
+_FIRST_SEEN_SQL = f"""SELECT name, min({{'t': record_time_ns, 'b': bag_file_name, 'i': msg_index}}) AS f
+FROM ({_GGA_STATION_ROWS_SQL}) g GROUP BY name"""
+
+FIRST_SEEN_STATION_IDS_SQL = f"""SELECT name AS base_station_name,
+  CAST(row_number() OVER (ORDER BY f.t, f.b, f.i) AS INTEGER) AS id, f.b AS first_bag_file_name,
+  f.i AS first_msg_index FROM ({_FIRST_SEEN_SQL}) s"""
+
+STRIPPED_STATION_NAMES_SQL = f"""SELECT DISTINCT struct_extract(gga, 'BaseStationID') AS raw,
+  trim(struct_extract(gga, 'BaseStationID'), '"') AS stripped FROM bag_messages
+WHERE topic IN ({_GGA_LIST}) AND struct_extract(gga, 'BaseStationID') IS NOT NULL"""
+
+CSV_PATH_TOPICS_SQL = r"""SELECT path, regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.csv$', '') AS stem,
+  replace(regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.csv$', ''), '_slash_', '/') AS topic
+FROM topic_csv_files"""
+
+EXPORT_PATHS_SQL = r"""SELECT bag_file_name, topic,
+  regexp_replace(bag_file_name, '\.bag$', '') || '/' || replace(topic, '/', '_slash_')
+  || CASE WHEN length(bag_file_name) > 37 AND contains(topic, '/image') THEN '.txt' ELSE '.csv' END AS path
+FROM (SELECT bag_file_name, topic FROM bag_messages UNION SELECT bag_file_name, topic FROM payload_messages) p"""
+
+_RECORDING_FILES = "suffix(file_name, '.bag') AND length(file_name) > 4"
+
+LISTED_BAG_KINDS_SQL = f"""SELECT path, file_name, CAST(length(file_name) AS INTEGER) AS name_length,
+  CASE WHEN length(file_name) > 37 THEN 'camera' ELSE 'sensor' END AS kind
+FROM bag_listing WHERE {_RECORDING_FILES}"""
+
+MANIFEST_SQL = f"""SELECT path, file_name, size_bytes, modification_time FROM bag_listing
+WHERE regexp_matches(path, '^/mnt/van_share/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}/[^/]+$') AND {_RECORDING_FILES}"""
+
+BAG_NUMBERS_SQL = f"""SELECT path, file_name, kind, CAST(row_number() OVER (
+  ORDER BY CASE WHEN kind = 'camera' THEN 0 ELSE 1 END, file_name, path) AS INTEGER) AS bag_number
+FROM (SELECT path, file_name, CASE WHEN length(file_name) > 37 THEN 'camera' ELSE 'sensor' END AS kind
+  FROM ({MANIFEST_SQL}) m) k"""
+
+HEADER_TIMESTAMPS_SQL = """SELECT bag_file_name, msg_index, s.secs AS ros_seconds, s.nsecs AS ros_nanoseconds,
+  make_timestamp(s.secs * 1000000 + CAST(floor(s.nsecs / 1000) AS BIGINT)) AS ros_timestamp
+FROM (SELECT bag_file_name, msg_index, struct_extract(header, 'stamp') AS s FROM bag_messages
+  WHERE header IS NOT NULL QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) m"""
+
+_SEEDED_STATIONS_SQL = """SELECT base_station_name, CAST(row_number() OVER (ORDER BY base_station_name) AS INTEGER) AS id
+FROM (SELECT DISTINCT base_station_name FROM base_stations) b"""
+
+STATION_KEYS_SQL = f"""WITH seed AS ({_SEEDED_STATIONS_SQL}),
+fresh AS (SELECT f.name AS base_station_name,
+  CAST((SELECT max(id) FROM seed) + row_number() OVER (ORDER BY f.f.t, f.f.b, f.f.i) AS INTEGER) AS id
+  FROM ({_FIRST_SEEN_SQL}) f WHERE f.name NOT IN (SELECT base_station_name FROM seed))
+SELECT base_station_name, id, false AS is_new FROM seed
+UNION ALL SELECT base_station_name, id, true AS is_new FROM fresh"""
+
+STATION_IDS_OF_FIXES_SQL = f"""SELECT m.bag_file_name, m.msg_index, m.topic, k.id AS base_station_messages_id
+FROM (SELECT * FROM bag_messages WHERE topic IN ({_GGA_LIST})
+  QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) m
+LEFT JOIN ({STATION_KEYS_SQL}) k ON k.base_station_name = trim(struct_extract(m.gga, 'BaseStationID'), '"')"""
+
+NEW_STATION_DEFAULTS_SQL = f"""SELECT base_station_name, CAST(NULL AS VARCHAR) AS base_station_message,
+  TIMESTAMP '{DEFAULT_LOAD_TIME:%Y-%m-%d %H:%M:%S}' AS base_station_message_timestamp
+FROM ({STATION_KEYS_SQL}) k WHERE is_new"""
+
+INSERTED_RECORDINGS_SQL = f"""WITH rec AS (SELECT bag_file_name, row_number() OVER (ORDER BY bag_file_name) AS id
+  FROM (SELECT bag_file_name FROM bag_messages UNION SELECT bag_file_name FROM payload_messages) n)
+SELECT file_name AS bag_file_name,
+  CAST((SELECT max(id) FROM rec) + row_number() OVER (ORDER BY file_name) AS INTEGER) AS id
+FROM (SELECT DISTINCT file_name FROM ({MANIFEST_SQL}) m WHERE file_name NOT IN (SELECT bag_file_name FROM rec)) f"""

@@ -191,3 +191,127 @@ def validated_load(spark: SparkSession, root: str, mode: str = "quarantine") ->
             append_partitioned(part.select("msg_index", *[c for c in spec.stored_columns if c != "id"]),
                                f"{work}/tables/{spec.table}")
     return rejected
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _table_name_sql(spec) -> str:
+    return f"'{spec.table}'" if spec.antenna is None else f"'gps_spark_fun_' || antenna || '_{spec.kind}'"
+
+
+def _required_nulls_sql() -> str:
+    from sensorlake.plans.conformed import conformed_sql
+    parts = []
+    for kind in KINDS:
+        spec = specs_of_kind(kind)[0]
+        flags = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in spec.required_columns)
+        parts.append(f"""SELECT {_table_name_sql(spec)} AS table_name, bag_file_name, msg_index, 'not_null' AS rule,
+  c AS column_name FROM (SELECT *, unnest([{flags}]) AS c FROM ({conformed_sql(kind)}) k) u WHERE c IS NOT NULL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+REQUIRED_NULLS_SQL = _required_nulls_sql()
+
+_GGA_LIST = ", ".join(f"'{t}'" for t in GGA_TOPICS)
+
+
+def _overlong(table, column, source, limit) -> str:
+    return f"""SELECT DISTINCT '{table}' AS table_name, '{column}' AS column_name, v AS value,
+  CAST(length(rtrim(v, ' ')) AS INTEGER) AS length, {limit} AS max_length
+FROM ({source}) s WHERE v IS NOT NULL AND length(rtrim(v, ' ')) > {limit}"""
+
+
+OVERLONG_VALUES_SQL = "\nUNION ALL\n".join([
+    _overlong("encoder", "encoder_mode",
+              "SELECT struct_extract(encoder, 'mode') AS v FROM bag_messages WHERE topic = '/parseEncoder'", 50),
+    _overlong("trigger", "trigger_mode",
+              "SELECT struct_extract(trigger, 'mode') AS v FROM bag_messages WHERE topic = '/parseTrigger'", 50),
+    _overlong("base_station_messages", "base_station_name",
+              f"SELECT trim(struct_extract(gga, 'BaseStationID'), '\"') AS v FROM bag_messages WHERE topic IN ({_GGA_LIST})",
+              50),
+    _overlong("bag_files", "bag_file_name", "SELECT file_name AS v FROM bag_listing WHERE suffix(file_name, '.bag')", 50),
+    _overlong("velodyne_lidar", "velodyne_lidar_location",
+              "SELECT mount_location AS v FROM equipment WHERE topic = '/velodyne_packets'", 10),
+    _overlong("ouster_lidar", "ouster_lidar_location",
+              "SELECT mount_location AS v FROM equipment WHERE topic = '/ouster_packets'", 10),
+])
+
+
+def _vocabulary_sql() -> str:
+    parts = []
+    for col, allowed in Q.CONDITION_VOCABULARIES.items():
+        vals = ", ".join(f"'{a}'" for a in allowed)
+        parts.append(f"""SELECT 'trips' AS table_name, '{col}' AS column_name, struct_extract(conditions, '{col}') AS value,
+  count(DISTINCT trip_id) AS row_count FROM trips
+WHERE struct_extract(conditions, '{col}') IS NOT NULL AND struct_extract(conditions, '{col}') NOT IN ({vals})
+GROUP BY 3""")
+    return "\nUNION ALL\n".join(parts)
+
+
+OUT_OF_DOMAIN_SQL = f"""SELECT 'gga' AS table_name, 'base_station_name' AS column_name, name AS value, count(*) AS row_count
+FROM (SELECT trim(struct_extract(gga, 'BaseStationID'), '"') AS name FROM bag_messages WHERE topic IN ({_GGA_LIST})
+  QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1) f
+WHERE name IS NOT NULL AND lower(name) NOT IN (SELECT lower(base_station_name) FROM base_stations)
+GROUP BY name
+UNION ALL
+{_vocabulary_sql()}"""
+
+
+def _dups(table, column, source) -> str:
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(k AS VARCHAR) AS key_value,
+  count(*) AS row_count FROM ({source}) s WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 2"""
+
+
+def _lidar_hash_source(topic) -> str:
+    return f"""SELECT sha256(data) AS k FROM payload_messages WHERE topic = '{topic}' AND data IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1"""
+
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join([
+    _dups("equipment", "serial_number", "SELECT serial_number AS k FROM equipment"),
+    _dups("equipment", "property_tag", "SELECT property_tag AS k FROM equipment"),
+    _dups("trips", "trip_name", "SELECT trip_name AS k FROM trips"),
+    _dups("trips", "trip_id", "SELECT trip_id AS k FROM trips"),
+    _dups("base_stations", "base_station_name", "SELECT base_station_name AS k FROM base_stations"),
+    _dups("velodyne_lidar", "hash_tag", _lidar_hash_source("/velodyne_packets")),
+    _dups("ouster_lidar", "hash_tag", _lidar_hash_source("/ouster_packets")),
+])
+
+
+def _orphans(child, source, parent) -> str:
+    return f"""SELECT '{child}' AS child, k AS key_value, CAST(count(DISTINCT r) AS BIGINT) AS row_count
+FROM ({source}) s WHERE k IS NOT NULL AND k NOT IN ({parent}) GROUP BY k"""
+
+
+_LISTED = "SELECT file_name FROM bag_listing"
+_STATIONS = "SELECT base_station_name FROM base_stations"
+
+ORPHAN_KEYS_SQL = "\nUNION ALL\n".join([
+    _orphans("trips.bag_file_names", "SELECT trip_id AS r, unnest(bag_file_names) AS k FROM trips", _LISTED),
+    _orphans("bag_messages.bag_file_name",
+             "SELECT row_number() OVER () AS r, bag_file_name AS k FROM bag_messages", _LISTED),
+    _orphans("payload_messages.bag_file_name",
+             "SELECT row_number() OVER () AS r, bag_file_name AS k FROM payload_messages", _LISTED),
+    _orphans("trips.stations_planned", "SELECT trip_id AS r, unnest(stations_planned) AS k FROM trips", _STATIONS),
+    _orphans("trips.stations_visited", "SELECT trip_id AS r, unnest(stations_visited) AS k FROM trips", _STATIONS),
+])
+
+
+def _rejected_sql() -> str:
+    from sensorlake.plans.conformed import conformed_sql
+    parts = []
+    for kind in KINDS:
+        spec = specs_of_kind(kind)[0]
+        flags = [f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in spec.required_columns]
+        flags += [f"CASE WHEN length(rtrim({c}, ' ')) > {n} THEN 'length:{c}' END" for c, n in spec.lengths]
+        if spec.station:
+            flags.append("CASE WHEN length(rtrim(base_station_name, ' ')) > 50 THEN 'length:base_station_name' END")
+            flags.append("CASE WHEN base_station_name IS NOT NULL AND lower(base_station_name) NOT IN "
+                         "(SELECT lower(base_station_name) FROM base_stations) THEN 'domain:base_station_name' END")
+        rules = f"list_sort(list_distinct(list_filter([{', '.join(flags)}], lambda x: x IS NOT NULL)))"
+        parts.append(f"""SELECT bag_file_name, msg_index, {_table_name_sql(spec)} AS table_name, {rules} AS rules
+FROM ({conformed_sql(kind, keep_station=True)}) k""")
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") r WHERE len(rules) > 0"
+
+
+REJECTED_MESSAGES_SQL = _rejected_sql()

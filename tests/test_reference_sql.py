@@ -39,3 +39,44 @@ for module, names in ((dimensions, "dimensions"), (quality, "quality"), (catalog
 @pytest.mark.parametrize("query,sql", CASES + OPTIONAL, ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_reference_sql(spark, sf001, duck, query, sql):
     assert_same_rows(query(spark, sf001), duck.execute(sql))
+
+CASES_DIMENSIONS = [
+    (dimensions.encode_first_seen, dimensions.FIRST_SEEN_STATION_IDS_SQL),
+    (dimensions.strip_quotes, dimensions.STRIPPED_STATION_NAMES_SQL),
+    (dimensions.topic_from_path, dimensions.CSV_PATH_TOPICS_SQL),
+    (dimensions.export_path, dimensions.EXPORT_PATHS_SQL),
+    (dimensions.classify_bags, dimensions.LISTED_BAG_KINDS_SQL),
+    (dimensions.input_manifest, dimensions.MANIFEST_SQL),
+    (dimensions.number_bags, dimensions.BAG_NUMBERS_SQL),
+    (dimensions.stamp_to_timestamp, dimensions.HEADER_TIMESTAMPS_SQL),
+    (dimensions.get_or_create_keys, dimensions.STATION_KEYS_SQL),
+    (dimensions.resolve_base_station, dimensions.STATION_IDS_OF_FIXES_SQL),
+    (dimensions.apply_defaults_to_new_stations, dimensions.NEW_STATION_DEFAULTS_SQL),
+    (dimensions.insert_returning, dimensions.INSERTED_RECORDINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES_DIMENSIONS, ids=lambda x: getattr(x, "__name__", "sql"))
+def test_dimensions_match_reference_sql(spark, sf001, duck, query, sql):
+    assert_same_rows(query(spark, sf001), duck.execute(sql))
+
+CASES_QUALITY_CATALOG = [
+    (quality.check_not_null, quality.REQUIRED_NULLS_SQL),
+    (quality.check_lengths, quality.OVERLONG_VALUES_SQL),
+    (quality.check_domains, quality.OUT_OF_DOMAIN_SQL),
+    (quality.check_unique, quality.DUPLICATE_KEYS_SQL),
+    (quality.check_foreign_keys, quality.ORPHAN_KEYS_SQL),
+    (quality.validated_load, quality.REJECTED_MESSAGES_SQL),
+    (catalog.bag_catalog_rows, catalog.TRIP_RECORDINGS_SQL),
+    (catalog.trip_context, catalog.TRIP_SUMMARY_SQL),
+    (catalog.attach_pose, catalog.LATEST_FIX_PER_SCAN_SQL),
+    (catalog.spatial_lookup, catalog.STATION_NEIGHBOURS_SQL),
+    (catalog.index_lidar_packets, catalog.LIDAR_INDEX_SQL),
+    (catalog.index_camera_frames, catalog.CAMERA_INDEX_SQL),
+    (catalog.recording_context, catalog.SENSOR_CONTEXT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES_QUALITY_CATALOG, ids=lambda x: getattr(x, "__name__", "sql"))
+def test_quality_and_catalog_match_reference_sql(spark, sf001, duck, query, sql):
+    assert_same_rows(query(spark, sf001), duck.execute(sql))
