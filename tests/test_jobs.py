@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -20,8 +21,16 @@ def small(data_dir):
     return f"{data_dir}/sf0.001"
 
 
+def _plain(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(_plain(x) for x in r) for r in df.collect()), key=repr)
 
 
 def test_ingest_twice_changes_nothing(spark, small):
