@@ -28,6 +28,15 @@ from sensorlake.specs import CustomTopicSpec, specs_of_kind
 DEFAULT_RECORDING = "mapping_van_2024-05-14-08-30-07_0.bag"
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """Materialize a small frame (a dimension) once in the shared checkpoint folder, cutting its lineage.
+
+    Jobs that write several tables join the same dimensions in every write;
+    without this each write would rescan the message tables to rebuild them.
+    """
+    return df.checkpoint(eager=True)
+
+
 def recordings(spark: SparkSession, root: str) -> DataFrame:
     """The recordings dimension ``(bag_file_name, bag_files_id)`` of both message tables."""
     return recordings_dimension(recording_names(spark, root))

@@ -34,7 +34,7 @@ from sensorlake.operators import payloads as P
 from sensorlake.operators import quality as Q
 from sensorlake.operators.conform import conform_all, registered_messages, table_name_of
 from sensorlake.operators.keys import assign_row_ids, encode_first_seen, gga_station_names, rank_distinct
-from sensorlake.plans.conformed import DEFAULT_RECORDING, lookup_recording_id, recordings, stations
+from sensorlake.plans.conformed import DEFAULT_RECORDING, frozen, lookup_recording_id, recordings, stations
 from sensorlake.session import new_work_dir
 from sensorlake.sinks.csv_files import csv_line, header_line, write_text_files
 from sensorlake.sinks.tables import read_stored, replace_partitions
@@ -79,7 +79,7 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
 
     # Dimensions: ids are the recording and station ranks over all messages, so
     # every job that conforms the same recordings agrees on them.
-    recs = recordings(spark, root)
+    recs = frozen(recordings(spark, root))
     rec_path = f"{warehouse}/bag_files"
     loaded_recs = recs.join(wanted, "bag_file_name", "left_semi")
     stored_recs = spark.read.parquet(rec_path) if _exists(spark, rec_path) else None
@@ -88,7 +88,7 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     merged.write.parquet(f"{run}/bag_files")
     spark.read.parquet(f"{run}/bag_files").write.mode("overwrite").parquet(rec_path)
 
-    st = stations(spark, root).where(Q.trimmed_length("base_station_name") <= Q.STATION_NAME_LENGTH)
+    st = frozen(stations(spark, root)).where(Q.trimmed_length("base_station_name") <= Q.STATION_NAME_LENGTH)
     st_path = f"{warehouse}/base_station_messages"
     seen = gga_station_names(msgs).select("base_station_name").distinct()
     new_st = st.join(seen, "base_station_name", "left_semi")
@@ -98,54 +98,55 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
                    F.lit(STATION_DEFAULT_MESSAGE).cast("string").alias("base_station_message"),
                    F.lit(load_time).cast("timestamp_ntz").alias("base_station_message_timestamp"))
      .write.mode("append").parquet(st_path))
-    dim_st = spark.read.parquet(st_path).select("base_station_name",
-                                                F.col("id").alias("base_station_messages_id"))
+    dim_st = frozen(spark.read.parquet(st_path).select("base_station_name",
+                                                       F.col("id").alias("base_station_messages_id")))
 
-    # Validate every topic before any fact row is written: stage all rows with their verdict.
+    # Validate every topic before any fact row is written: one pass counts each
+    # recording's and table's rows by verdict (this is also the load report).
     base = registered_messages(msgs).persist()
     try:
         kinds = conform_all(None, recs, dim_st, keep_station=True, base=base)
-        staged = f"{run}/staged"
+        checked = {}
         for kind in KINDS:
             spec = specs_of_kind(kind)[0]
             rules = Q.not_null_rules(spec) + Q.length_rules(spec)
-            cols = ["msg_index"] + [c for c in spec.stored_columns if c != "id"]
-            if spec.station:
-                cols.append("base_station_name")
-            rows = kinds[kind].select("bag_file_name", *[c for c in cols], table_name_of(spec).alias("table_name"),
-                                      Q.broken_rules(rules).alias("rules"))
-            (rows.repartition("table_name", "bag_files_id").write.mode("append")
-             .partitionBy("table_name", "bag_files_id").parquet(f"{staged}/{kind}"))
+            checked[kind] = kinds[kind].withColumn("table_name", table_name_of(spec)).withColumn(
+                "rules", Q.broken_rules(rules))
+        verdicts = None
+        for df in checked.values():
+            v = df.groupBy("bag_file_name", "bag_files_id", "table_name").agg(
+                F.count(F.lit(1)).alias("rows_routed"),
+                F.sum(F.when(F.size("rules") == 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded"))
+            verdicts = v if verdicts is None else verdicts.unionByName(v)
+        verdicts.write.parquet(f"{run}/report")
+
+        # Publish: replace the loaded recordings' partitions, one write per message kind;
+        # ids continue after the rows of other recordings of the same table.
+        loaded_ids = [r[0] for r in loaded_recs.select("bag_files_id").collect()]
+        tables_exist = _exists(spark, f"{warehouse}/tables")
+        rejected = None
+        for kind in KINDS:
+            spec = specs_of_kind(kind)[0]
+            rows = checked[kind]
+            valid = rows.where(F.size("rules") == 0)
+            kind_path = f"{warehouse}/tables/{kind}"
+            start = F.lit(0)
+            if tables_exist and _exists(spark, kind_path):
+                tops = (read_stored(spark, kind_path).where(~F.col("bag_files_id").isin(loaded_ids))
+                        .groupBy("table_name").agg(F.max("id").alias("_start")))
+                valid = valid.join(tops, "table_name", "left")
+                start = F.coalesce(F.col("_start"), F.lit(0))
+            with_ids = assign_row_ids(valid, "bag_files_id", "msg_index", start=start, partition_by="table_name")
+            replace_partitions(with_ids.select("table_name", *spec.stored_columns), kind_path,
+                               ["table_name", "bag_files_id"])
+            bad = rows.where(F.size("rules") > 0).select(
+                "table_name", "bag_files_id", "bag_file_name", "msg_index", "rules",
+                F.to_json(F.struct(*[c for c in rows.columns if c not in ("rules", "antenna")])).alias("row"))
+            rejected = bad if rejected is None else rejected.unionByName(bad)
+        replace_partitions(rejected, f"{warehouse}/quarantine", ["table_name", "bag_files_id"])
     finally:
         base.unpersist()
 
-    # Publish: replace the loaded recordings' partitions, one write per message kind;
-    # ids continue after the rows of other recordings of the same table.
-    loaded_ids = [r[0] for r in loaded_recs.select("bag_files_id").collect()]
-    rejected = None
-    tables_exist = _exists(spark, f"{warehouse}/tables")
-    for kind in KINDS:
-        staged_kind = f"{staged}/{kind}"
-        spec = specs_of_kind(kind)[0]
-        rows = read_stored(spark, staged_kind)
-        valid = rows.where(F.size("rules") == 0)
-        kind_path = f"{warehouse}/tables/{kind}"
-        start = F.lit(0)
-        if tables_exist and _exists(spark, kind_path):
-            tops = (read_stored(spark, kind_path).where(~F.col("bag_files_id").isin(loaded_ids))
-                    .groupBy("table_name").agg(F.max("id").alias("_start")))
-            valid = valid.join(tops, "table_name", "left")
-            start = F.coalesce(F.col("_start"), F.lit(0))
-        with_ids = assign_row_ids(valid, "bag_files_id", "msg_index", start=start, partition_by="table_name")
-        replace_partitions(with_ids.select("table_name", *spec.stored_columns), kind_path,
-                           ["table_name", "bag_files_id"])
-        bad = rows.where(F.size("rules") > 0).select(
-            "table_name", "bag_files_id", "bag_file_name", "msg_index", "rules",
-            F.to_json(F.struct(*[c for c in rows.columns if c not in ("rules",)])).alias("row"))
-        rejected = bad if rejected is None else rejected.unionByName(bad)
-    if rejected is not None:
-        replace_partitions(rejected, f"{warehouse}/quarantine", ["table_name", "bag_files_id"])
-
     # Ingest log: parsed once the facts are written.
     bm_span = (msgs.groupBy("bag_file_name").agg(F.min("record_time_ns").alias("_a"),
                                                  F.max("record_time_ns").alias("_b")))
@@ -159,17 +160,9 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     upsert_log(spark, warehouse, log.select("bag_file_name", "bag_files_id", "bag_file_size", "time_started",
                                             "time_ended", "parsed"), run)
 
-    # Report per recording and table from the staged verdicts.
-    report = None
-    for kind in KINDS:
-        path = f"{staged}/{kind}"
-        r = (spark.read.parquet(path).groupBy("bag_file_name", "bag_files_id", "table_name")
-             .agg(F.count(F.lit(1)).alias("rows_routed"),
-                  F.sum(F.when(F.size("rules") == 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded")))
-        report = r if report is None else report.unionByName(r)
-    report.select("bag_file_name", F.col("bag_files_id").cast("int"), "table_name", "rows_routed", "rows_loaded",
-                  (F.col("rows_routed") - F.col("rows_loaded")).alias("rows_rejected")).write.parquet(f"{run}/report")
-    return spark.read.parquet(f"{run}/report")
+    report = spark.read.parquet(f"{run}/report")
+    return report.select("bag_file_name", F.col("bag_files_id").cast("int"), "table_name", "rows_routed",
+                         "rows_loaded", (F.col("rows_routed") - F.col("rows_loaded")).alias("rows_rejected"))
 
 
 def table_path(warehouse: str, table: str) -> str:
@@ -436,18 +429,21 @@ def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Request deletion of every recording id (plus two unknown ids); referenced ids are refused."""
     work = new_work_dir(spark, "delete")
     dim_path = f"{work}/bag_files"
-    recordings(spark, root).write.parquet(dim_path)
-    kinds = conform_all(read_table(spark, root, "bag_messages"), recordings(spark, root), stations(spark, root))
-    for kind in KINDS:
-        for s in specs_of_kind(kind):
-            df = kinds[kind]
-            if s.antenna is not None:
-                df = df.where(F.col("antenna") == s.antenna)
-            df.select(*[c for c in s.stored_columns if c != "id"]).write.partitionBy("bag_files_id").parquet(
-                f"{work}/tables/{s.table}")
+    recs = frozen(recordings(spark, root))
+    recs.write.parquet(dim_path)
+    base = registered_messages(read_table(spark, root, "bag_messages")).persist()
+    try:
+        kinds = conform_all(None, recs, frozen(stations(spark, root)), base=base)
+        for kind in KINDS:
+            spec = specs_of_kind(kind)[0]
+            cols = [c for c in spec.stored_columns if c != "id"]
+            (kinds[kind].select(table_name_of(spec).alias("table_name"), *cols)
+             .write.partitionBy("table_name", "bag_files_id").parquet(f"{work}/tables/{kind}"))
+    finally:
+        base.unpersist()
     ids = spark.read.parquet(dim_path).select(F.col("bag_files_id").alias("id")).unionByName(
         spark.createDataFrame([(i,) for i in EXTRA_DELETE_IDS], "id int"))
-    return delete_ids(spark, dim_path, f"{work}/tables", [s.table for s in REGISTERED], ids, work)
+    return delete_ids(spark, dim_path, f"{work}/tables", list(KINDS), ids, work)
 
 
 # ---- per-topic CSV files and keyed merges ----------------------------------------------------

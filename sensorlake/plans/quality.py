@@ -13,7 +13,7 @@ from sensorlake.functions.names import strip_quotes
 from sensorlake.operators import quality as Q
 from sensorlake.operators.conform import conform_all, registered_messages, table_name_of
 from sensorlake.operators.payloads import lidar_hashes
-from sensorlake.plans.conformed import recordings, stations
+from sensorlake.plans.conformed import frozen, recordings, stations
 from sensorlake.session import new_work_dir
 from sensorlake.sinks.tables import append_partitioned, read_stored
 from sensorlake.sources.tables import distinct_messages, read_table
@@ -137,8 +137,8 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate(spark: SparkSession, root: str, with_domain: bool = True,
              base: DataFrame | None = None) -> dict[str, DataFrame]:
     """Conformed rows of every kind with the rules each breaks (one deduplication shared by all kinds)."""
-    kinds = conform_all(read_table(spark, root, "bag_messages"), recordings(spark, root), stations(spark, root),
-                        keep_station=True, base=base)
+    kinds = conform_all(read_table(spark, root, "bag_messages"), frozen(recordings(spark, root)),
+                        frozen(stations(spark, root)), keep_station=True, base=base)
     return rule_checked(kinds, read_table(spark, root, "base_stations"), with_domain)
 
 
@@ -166,31 +166,31 @@ def stage_checked(checked: dict[str, DataFrame], staged: str) -> None:
          .partitionBy("valid", "table_name", "bag_files_id").parquet(staged))
 
 
-def validated_load(spark: SparkSession, root: str, mode: str = "quarantine") -> DataFrame:
+def validated_load(spark: SparkSession, root: str, mode: str = "quarantine",
+                   out: str | None = None) -> DataFrame:
     """Check every conformed row against the table rules; write valid rows, store rejected ones.
 
-    Rows are staged once with their verdict.  In ``quarantine`` mode the valid
-    rows are published to one table folder each and rejected rows stay in the
-    quarantine with their rules; in ``strict`` mode no table is published when
-    any row is rejected.  Returns the rejected messages read back from the quarantine.
+    Each message kind is written once, partitioned by ``valid``,
+    ``table_name`` and ``bag_files_id``: ``<out>/valid=true/table_name=<t>``
+    holds table ``t``'s rows and ``<out>/valid=false`` is the quarantine, rules
+    included.  In ``strict`` mode the rules are counted first and nothing is
+    written when any row is rejected.  Returns the rejected messages.
     """
+    out = out or new_work_dir(spark, "validated-load")
     base = registered_messages(read_table(spark, root, "bag_messages")).persist()
     try:
         checked = validate(spark, root, base=base)
-        work = new_work_dir(spark, "validated-load")
-        stage_checked(checked, f"{work}/staged")
+        rejected = rejected_rows(checked)
+        if mode == "strict":
+            rejected.write.parquet(f"{out}/rejected")
+            stored = spark.read.parquet(f"{out}/rejected")
+            if stored.limit(1).count() > 0:
+                return stored
+        stage_checked(checked, out)
     finally:
         base.unpersist()
-    rejected = (spark.read.option("mergeSchema", "true").parquet(f"{work}/staged")
-                .where(~F.col("valid")).select("bag_file_name", "msg_index", "table_name", "rules"))
-    if mode == "strict" and rejected.limit(1).count() > 0:
-        return rejected
-    for kind in KINDS:
-        for spec in specs_of_kind(kind):
-            part = read_stored(spark, f"{work}/staged/valid=true/table_name={spec.table}")
-            append_partitioned(part.select("msg_index", *[c for c in spec.stored_columns if c != "id"]),
-                               f"{work}/tables/{spec.table}")
-    return rejected
+    return (spark.read.option("mergeSchema", "true").parquet(out)
+            .where(~F.col("valid")).select("bag_file_name", "msg_index", "table_name", "rules"))
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------------
