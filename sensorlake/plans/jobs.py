@@ -31,6 +31,7 @@ from sensorlake.functions.names import (
 )
 from sensorlake.functions.times import ns_to_timestamp
 from sensorlake.operators import payloads as P
+from sensorlake.operators.flatten import record_time_text
 from sensorlake.operators import quality as Q
 from sensorlake.operators.conform import conform_all, registered_messages, table_name_of
 from sensorlake.operators.keys import assign_row_ids, encode_first_seen, gga_station_names, rank_distinct
@@ -333,7 +334,7 @@ def dump_all_topics(spark: SparkSession, root: str, out_root: str | None = None)
     work = new_work_dir(spark, "dump")
     bm = read_table(spark, root, "bag_messages")
     pm = read_table(spark, root, "payload_messages")
-    time_text = (F.col("record_time_ns").cast("decimal(38,0)") / F.lit(1000000000)).cast("decimal(38,9)").cast("string")
+    time_text = record_time_text().cast("string")
     header_cols = [F.col(p).alias(p) for p in HEADER_LEAVES]
     lines, headers = None, {}
     structs = {s.struct: [f.source for f in s.fields] for s in REGISTERED}
