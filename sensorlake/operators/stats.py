@@ -1,12 +1,13 @@
 """Order statistics that stay exact without gathering a group into one task.
 
-``consecutive_gaps`` computes the difference between each value and the
-previous one in sort order within a group.  ``exact_median`` selects the
-middle values of each group by three rounds of radix histograms (bits 40-62,
-20-39, 0-19 of a non-negative ``bigint``): each round is a grouped count over
-the rows that still match the chosen prefix, and the ordered window that
-locates the wanted rank runs over histogram buckets, at most 2^20 per group
-in the last two rounds, never over the rows themselves.
+``consecutive_pairs`` pairs each value with the previous one in sort order
+within a group and ``consecutive_gaps`` takes their difference.
+``exact_median`` selects the middle values of each group by three rounds of
+radix histograms (bits 40-62, 20-39, 0-19 of a non-negative ``bigint``): each
+round is a grouped count over the rows that still match the chosen prefix,
+and the ordered window that locates the wanted rank runs over histogram
+buckets, at most 2^20 per group in the last two rounds, never over the rows
+themselves.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ GAP_CHUNK_NS = 1 << 32
 _RADIX_ROUNDS = ((40, 23), (20, 20), (0, 20))
 
 
-def consecutive_gaps(df: DataFrame, group_cols: list[str], value_col: str, chunk: int = GAP_CHUNK_NS) -> DataFrame:
-    """``group_cols + [gap]``: each value minus its predecessor in ascending value order.
+def consecutive_pairs(df: DataFrame, group_cols: list[str], value_col: str,
+                      chunk: int = GAP_CHUNK_NS) -> DataFrame:
+    """``group_cols + [previous, value]``: each value with its predecessor in ascending value order.
 
     A group is cut into chunks of ``chunk`` value units; values are compared
     with their predecessor inside the chunk, and the first value of a chunk
     with the greatest value of the nearest earlier non-empty chunk (found on
-    the small per-chunk summary).  The first value of a group has no gap.
+    the small per-chunk summary).  The first value of a group has no pair.
     """
     keyed = df.select(*group_cols, value_col, F.floor(F.col(value_col) / F.lit(chunk)).cast("bigint").alias("_c"))
     per_chunk = keyed.groupBy(*group_cols, "_c").agg(F.max(value_col).alias("_cmax"))
@@ -35,10 +37,15 @@ def consecutive_gaps(df: DataFrame, group_cols: list[str], value_col: str, chunk
     prev_chunk = per_chunk.select(*group_cols, "_c", F.lag("_cmax").over(w_chunks).alias("_prev_max"))
     w_rows = Window.partitionBy(*group_cols, "_c").orderBy(value_col)
     with_prev = keyed.join(prev_chunk, [*group_cols, "_c"]).select(
-        *group_cols, value_col,
-        F.coalesce(F.lag(value_col).over(w_rows), F.col("_prev_max")).alias("_prev"))
-    return with_prev.where(F.col("_prev").isNotNull()).select(
-        *group_cols, (F.col(value_col) - F.col("_prev")).alias("gap"))
+        *group_cols, F.coalesce(F.lag(value_col).over(w_rows), F.col("_prev_max")).alias("previous"),
+        F.col(value_col).alias("value"))
+    return with_prev.where(F.col("previous").isNotNull())
+
+
+def consecutive_gaps(df: DataFrame, group_cols: list[str], value_col: str, chunk: int = GAP_CHUNK_NS) -> DataFrame:
+    """``group_cols + [gap]``: each value minus its predecessor in ascending value order."""
+    pairs = consecutive_pairs(df, group_cols, value_col, chunk)
+    return pairs.select(*group_cols, (F.col("value") - F.col("previous")).alias("gap"))
 
 
 def _select_ranks(values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame) -> DataFrame:

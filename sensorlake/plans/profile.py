@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.stats import consecutive_gaps, exact_median
+from sensorlake.operators.stats import consecutive_gaps, consecutive_pairs, exact_median
 from sensorlake.sources.tables import all_envelopes, distinct_envelopes, distinct_messages, read_table
 from sensorlake.specs import DEFAULT_TOPICS, LIDAR_TABLES, REGISTERED, ROUTES
 
 # Rows of each recording and topic shown by the preview.
 PREVIEW_ROWS = 3
 
+# A gap between consecutive messages of a topic longer than this many median gaps is a dropout.
+DROPOUT_FACTOR = 5.0
+
 
 def routes_frame(spark: SparkSession) -> DataFrame:
     """The routing registry as a frame ``(topic, table_name)`` (a fixed 14-row literal)."""
@@ -50,6 +53,30 @@ def topic_summary(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*keys, "msg_type", "message_count", freq.alias("frequency_hz"))
 
 
+def recording_dropouts(spark: SparkSession, root: str, factor: float = DROPOUT_FACTOR) -> DataFrame:
+    """Per recording and registered topic, every gap between consecutive record times over ``factor`` median gaps.
+
+    A sensor that stops publishing for a while shows as one long gap in its
+    topic; comparing with the topic's own median gap in the same recording
+    makes one threshold fit a 1 Hz and a 50 Hz sensor alike.  Gaps are taken in
+    record-time order over distinct messages; a topic whose median gap is 0
+    (or that has a single message) has no dropouts.  Returns the gap's end
+    points, its length, the median and their ratio.
+    """
+    keys = ["bag_file_name", "topic"]
+    bm = read_table(spark, root, "bag_messages").where(F.col("topic").isin(list(DEFAULT_TOPICS)))
+    msgs = distinct_messages(bm, "topic", "record_time_ns")
+    # The pairs feed the median's three selection rounds and the final filter: checkpoint them once.
+    pairs = consecutive_pairs(msgs, keys, "record_time_ns").withColumn(
+        "gap", F.col("value") - F.col("previous")).checkpoint()
+    med = exact_median(pairs, keys, "gap")
+    long_gaps = pairs.join(med, keys).where(
+        (F.col("median") > 0) & (F.col("gap").cast("double") > F.lit(factor) * F.col("median")))
+    return long_gaps.select(*keys, F.col("previous").alias("gap_start_ns"), F.col("value").alias("gap_end_ns"),
+                            F.col("gap").alias("gap_ns"), F.col("median").alias("median_gap_ns"),
+                            (F.col("gap") / F.col("median")).alias("gap_ratio"))
+
+
 def preview_rows(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` messages of each recording and topic.
 
@@ -170,3 +197,15 @@ LOAD_SIZES_SQL = f"""WITH c AS (SELECT m.bag_file_name, t.table_name, t.column_c
   USING (topic) GROUP BY m.bag_file_name, t.table_name, t.column_count)
 SELECT bag_file_name, table_name, row_count, CAST(column_count AS INTEGER) AS column_count,
   CAST(count(*) OVER (PARTITION BY bag_file_name) AS INTEGER) AS tables_handled FROM c"""
+
+_DEFAULT_TOPIC_LIST = ", ".join(f"'{t}'" for t in DEFAULT_TOPICS)
+
+MEDIAN_GAP_DROPOUTS_SQL = f"""WITH e AS (SELECT bag_file_name, msg_index, topic, record_time_ns FROM bag_messages
+  WHERE topic IN ({_DEFAULT_TOPIC_LIST}) QUALIFY row_number() OVER (PARTITION BY bag_file_name, msg_index) = 1),
+g AS (SELECT bag_file_name, topic, record_time_ns AS t,
+  lag(record_time_ns) OVER (PARTITION BY bag_file_name, topic ORDER BY record_time_ns) AS prev FROM e),
+m AS (SELECT bag_file_name, topic, median(t - prev) AS med FROM g WHERE prev IS NOT NULL GROUP BY bag_file_name, topic)
+SELECT bag_file_name, topic, prev AS gap_start_ns, t AS gap_end_ns, t - prev AS gap_ns, med AS median_gap_ns,
+  (t - prev) / med AS gap_ratio
+FROM g JOIN m USING (bag_file_name, topic)
+WHERE prev IS NOT NULL AND med > 0 AND CAST(t - prev AS DOUBLE) > 5.0 * med"""

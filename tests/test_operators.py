@@ -103,3 +103,15 @@ def test_within_radius_matches_brute_force(spark, centre):
     got = {r["i"] for r in within_radius(points, centres, 500.0).collect()}
     want = {i for i, la, lo in pts if _haversine(la, lo, lat0, lon0) <= 500.0}
     assert got == want
+
+
+def test_consecutive_pairs_keep_both_ends(spark):
+    rng = random.Random(5)
+    rows = [("a", rng.randrange(0, 5_000)) for _ in range(300)] + [("b", 7), ("b", 7), ("b", 900), ("c", 1)]
+    df = spark.createDataFrame(rows, "g string, t bigint")
+    got = sorted((r["g"], r["previous"], r["value"]) for r in stats.consecutive_pairs(df, ["g"], "t", chunk=61).collect())
+    want = []
+    for g in ("a", "b", "c"):
+        vals = sorted(t for k, t in rows if k == g)
+        want += [(g, a, b) for a, b in zip(vals, vals[1:])]
+    assert got == sorted(want)

@@ -24,3 +24,32 @@ def test_recording_read_prunes_partitions(spark, sf001):
     df = conformed.read_table_where(spark, sf001)
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(bag_files_id" in plan
+
+
+def test_dropouts_match_brute_force(spark, data_dir):
+    """Long gaps per recording and topic, recomputed in plain Python from the Parquet rows."""
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from sensorlake.specs import DEFAULT_TOPICS
+
+    root = f"{data_dir}/sf0.001"
+    seen, times = set(), {}
+    for r in pq.read_table(f"{root}/bag_messages.parquet",
+                           columns=["bag_file_name", "msg_index", "topic", "record_time_ns"]).to_pylist():
+        key = (r["bag_file_name"], r["msg_index"])
+        if r["topic"] not in DEFAULT_TOPICS or key in seen:
+            continue
+        seen.add(key)
+        times.setdefault((r["bag_file_name"], r["topic"]), []).append(r["record_time_ns"])
+    want = set()
+    for (bag, topic), ts in times.items():
+        ts.sort()
+        gaps = [b - a for a, b in zip(ts, ts[1:])]
+        if not gaps:
+            continue
+        med = float(np.median(gaps))
+        want |= {(bag, topic, a, b) for a, b in zip(ts, ts[1:]) if med > 0 and b - a > 5 * med}
+    got = {(r[0], r[1], r[2], r[3]) for r in profile.recording_dropouts(spark, root).collect()}
+    assert got == want
+    assert want, "the small tables should hold at least one dropout"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlake.plans import catalog, conformed, csv_jobs, dimensions, profile, quality
+from sensorlake.plans import catalog, conformed, csv_jobs, dimensions, fields, profile, quality
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -80,3 +80,20 @@ CASES_QUALITY_CATALOG = [
 @pytest.mark.parametrize("query,sql", CASES_QUALITY_CATALOG, ids=lambda x: getattr(x, "__name__", "sql"))
 def test_quality_and_catalog_match_reference_sql(spark, sf001, duck, query, sql):
     assert_same_rows(query(spark, sf001), duck.execute(sql))
+
+
+FIELD_CASES = [
+    (fields.project_fields, fields.PROJECTED_GGA_FIELDS_SQL),
+    (fields.rename_columns, fields.RENAMED_ENCODER_FIELDS_SQL),
+    (fields.align_columns, fields.ALIGNED_TRIGGER_SQL),
+    (fields.tag_recording, fields.TAGGED_MESSAGES_SQL),
+    (fields.publish_time, fields.PUBLISH_TIMES_SQL),
+    (fields.gps_time, fields.GPS_TIMES_SQL),
+    (fields.record_time, fields.RECORD_TIMES_SQL),
+    (profile.recording_dropouts, profile.MEDIAN_GAP_DROPOUTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", FIELD_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+def test_field_steps_match_reference_sql(spark, sf001, duck, query, sql):
+    assert_same_rows(query(spark, sf001), duck.execute(sql))
