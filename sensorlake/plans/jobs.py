@@ -123,7 +123,7 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
 
         # Publish: replace the loaded recordings' partitions, one write per message kind;
         # ids continue after the rows of other recordings of the same table.
-        loaded_ids = [r[0] for r in loaded_recs.select("bag_files_id").collect()]
+        loaded_ids = loaded_recs.select("bag_files_id")
         tables_exist = _exists(spark, f"{warehouse}/tables")
         rejected = None
         for kind in KINDS:
@@ -133,7 +133,7 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
             kind_path = f"{warehouse}/tables/{kind}"
             start = F.lit(0)
             if tables_exist and _exists(spark, kind_path):
-                tops = (read_stored(spark, kind_path).where(~F.col("bag_files_id").isin(loaded_ids))
+                tops = (read_stored(spark, kind_path).join(loaded_ids, "bag_files_id", "left_anti")
                         .groupBy("table_name").agg(F.max("id").alias("_start")))
                 valid = valid.join(tops, "table_name", "left")
                 start = F.coalesce(F.col("_start"), F.lit(0))
