@@ -35,13 +35,21 @@ from sensorlake.operators.flatten import record_time_text
 from sensorlake.operators import quality as Q
 from sensorlake.operators.conform import conform_all, registered_messages, table_name_of
 from sensorlake.operators.keys import assign_row_ids, encode_first_seen, gga_station_names, rank_distinct
-from sensorlake.plans.conformed import DEFAULT_RECORDING, frozen, lookup_recording_id, recordings, stations
+from sensorlake.plans.catalog import attach_pose
+from sensorlake.plans.conformed import (
+    DEFAULT_RECORDING,
+    conformed,
+    frozen,
+    lookup_recording_id,
+    recordings,
+    stations,
+)
 from sensorlake.session import new_work_dir
 from sensorlake.sinks.csv_files import csv_line, header_line, write_text_files
 from sensorlake.sinks.tables import read_stored, replace_partitions
 from sensorlake.sources.manifest import listed_recordings
 from sensorlake.sources.tables import distinct_messages, read_table
-from sensorlake.specs import BY_TABLE, DEFAULT_EXPORT_SKIP, KINDS, LIDAR_TABLES, REGISTERED, specs_of_kind
+from sensorlake.specs import BY_TABLE, DEFAULT_EXPORT_SKIP, KINDS, LIDAR_TABLES, REGISTERED, TIME_COLUMNS, specs_of_kind
 
 # Station defaults applied when a name is registered: no message text; the load time.
 STATION_DEFAULT_MESSAGE = None
@@ -370,6 +378,36 @@ def dump_all_topics(spark: SparkSession, root: str, out_root: str | None = None)
     return report.join(owners, "path").select("path", "bag_file_name", "topic", "row_count")
 
 
+# File each recording's scans with their pose are exported to, inside the recording's folder.
+SCAN_POSE_FILE = "sick_lms_5xx_with_pose.csv"
+
+
+def scan_pose_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Laser scans with the pose of the latest front-antenna fix, one CSV per recording.
+
+    Each file ``<stem>/sick_lms_5xx_with_pose.csv`` holds the recording's
+    conformed scans in message order with ``fix_msg_index``, ``latitude``,
+    ``longitude`` and ``altitude`` of the fix ``attach_pose`` finds (empty when
+    none lies within the tolerance); arrays are bracketed text.  An existing
+    file is kept, not overwritten.  Returns ``(path, bag_file_name, row_count)``.
+    """
+    out_root = out_root or new_work_dir(spark, "scan-pose-out")
+    work = new_work_dir(spark, "scan-pose")
+    scans = conformed(spark, root, "scan")
+    pose = attach_pose(spark, root)
+    spec = specs_of_kind("scan")[0]
+    cols = ["bag_files_id", "msg_index", *spec.measure_columns, "fix_msg_index", "latitude", "longitude",
+            "altitude", *TIME_COLUMNS]
+    rows = _text_arrays(scans.join(pose, ["bag_file_name", "msg_index"], "left").select("bag_file_name", *cols))
+    path = F.concat(bag_stem("bag_file_name"), F.lit("/" + SCAN_POSE_FILE))
+    lines = rows.select(path.alias("path"), F.lit("scan_pose").alias("header_key"), F.col("msg_index").alias("seq"),
+                        csv_line(cols).alias("line"))
+    report = write_text_files(spark, lines, out_root, {"scan_pose": header_line(cols)}, work)
+    owners = scans.select("bag_file_name").distinct().withColumn("path", path)
+    return (report.where(F.col("status") == "written").join(owners, "path")
+            .select("path", "bag_file_name", "row_count"))
+
+
 # ---- deleting and merging --------------------------------------------------------------------
 
 def delete_ids(spark: SparkSession, dim_path: str, tables_root: str, table_names: list[str], ids: DataFrame,

@@ -116,3 +116,22 @@ def test_delete_removes_emptied_partition(spark):
     jobs.delete_fact_rows(spark, table, spark.createDataFrame([(3,), (99,)], "id bigint"), work)
     left = read_stored(spark, table)
     assert _rows(left.select("id", "bag_files_id")) == [(1, 1), (2, 1)]
+
+
+def test_scan_pose_export_round_trip(spark, small):
+    """Every scan is exported once, with the pose the as-of join gives it; a second run keeps the files."""
+    from sensorlake.plans import catalog, conformed
+
+    out = new_work_dir(spark, "test-scan-pose")
+    report = jobs.scan_pose_export(spark, small, out).collect()
+    scans = conformed.conform_laser_scan(spark, small)
+    counts = {r[0]: r[1] for r in scans.groupBy("bag_file_name").count().collect()}
+    assert {r["bag_file_name"]: r["row_count"] for r in report} == counts
+    back = spark.read.option("header", True).csv([f"{out}/{r['path']}" for r in report])
+    got = {(int(r[0]), int(r[1]), None if r[2] is None else int(r[2]), None if r[3] is None else float(r[3]))
+           for r in back.select("bag_files_id", "msg_index", "fix_msg_index", "latitude").collect()}
+    pose = catalog.attach_pose(spark, small).join(conformed.recordings(spark, small), "bag_file_name")
+    want = {(r[0], r[1], r[2], r[3]) for r in pose.select("bag_files_id", "msg_index", "fix_msg_index",
+                                                             "latitude").collect()}
+    assert got == want
+    assert jobs.scan_pose_export(spark, small, out).count() == 0
