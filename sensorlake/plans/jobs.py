@@ -110,51 +110,54 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     dim_st = frozen(spark.read.parquet(st_path).select("base_station_name",
                                                        F.col("id").alias("base_station_messages_id")))
 
+    # The registered messages are deduplicated once and staged in the shared
+    # folder: every later pass (verdicts, each kind's publish, quarantine) reads
+    # only its kind's columns and topics from there, and a lost executor costs a
+    # re-read rather than a rescan and reshuffle of the message table.
+    registered_messages(msgs).write.parquet(f"{run}/messages")
+    base = spark.read.parquet(f"{run}/messages")
+
     # Validate every topic before any fact row is written: one pass counts each
     # recording's and table's rows by verdict (this is also the load report).
-    base = registered_messages(msgs).persist()
-    try:
-        kinds = conform_all(None, recs, dim_st, keep_station=True, base=base)
-        checked = {}
-        for kind in KINDS:
-            spec = specs_of_kind(kind)[0]
-            rules = Q.not_null_rules(spec) + Q.length_rules(spec)
-            checked[kind] = kinds[kind].withColumn("table_name", table_name_of(spec)).withColumn(
-                "rules", Q.broken_rules(rules))
-        verdicts = None
-        for df in checked.values():
-            v = df.groupBy("bag_file_name", "bag_files_id", "table_name").agg(
-                F.count(F.lit(1)).alias("rows_routed"),
-                F.sum(F.when(F.size("rules") == 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded"))
-            verdicts = v if verdicts is None else verdicts.unionByName(v)
-        verdicts.write.parquet(f"{run}/report")
-
-        # Publish: replace the loaded recordings' partitions, one write per message kind;
-        # ids continue after the rows of other recordings of the same table.
-        loaded_ids = loaded_recs.select("bag_files_id")
-        tables_exist = _exists(spark, f"{warehouse}/tables")
-        rejected = None
-        for kind in KINDS:
-            spec = specs_of_kind(kind)[0]
-            rows = checked[kind]
-            valid = rows.where(F.size("rules") == 0)
-            kind_path = f"{warehouse}/tables/{kind}"
-            start = F.lit(0)
-            if tables_exist and _exists(spark, kind_path):
-                tops = (read_stored(spark, kind_path).join(loaded_ids, "bag_files_id", "left_anti")
-                        .groupBy("table_name").agg(F.max("id").alias("_start")))
-                valid = valid.join(tops, "table_name", "left")
-                start = F.coalesce(F.col("_start"), F.lit(0))
-            with_ids = assign_row_ids(valid, "bag_files_id", "msg_index", start=start, partition_by="table_name")
-            replace_partitions(with_ids.select("table_name", *spec.stored_columns), kind_path,
-                               ["table_name", "bag_files_id"])
-            bad = rows.where(F.size("rules") > 0).select(
-                "table_name", "bag_files_id", "bag_file_name", "msg_index", "rules",
-                F.to_json(F.struct(*[c for c in rows.columns if c not in ("rules", "antenna")])).alias("row"))
-            rejected = bad if rejected is None else rejected.unionByName(bad)
-        replace_partitions(rejected, f"{warehouse}/quarantine", ["table_name", "bag_files_id"])
-    finally:
-        base.unpersist()
+    kinds = conform_all(None, recs, dim_st, keep_station=True, base=base)
+    checked = {}
+    for kind in KINDS:
+        spec = specs_of_kind(kind)[0]
+        rules = Q.not_null_rules(spec) + Q.length_rules(spec)
+        checked[kind] = kinds[kind].withColumn("table_name", table_name_of(spec)).withColumn(
+            "rules", Q.broken_rules(rules))
+    verdicts = None
+    for df in checked.values():
+        v = df.groupBy("bag_file_name", "bag_files_id", "table_name").agg(
+            F.count(F.lit(1)).alias("rows_routed"),
+            F.sum(F.when(F.size("rules") == 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded"))
+        verdicts = v if verdicts is None else verdicts.unionByName(v)
+    verdicts.write.parquet(f"{run}/report")
+
+    # Publish: replace the loaded recordings' partitions, one write per message kind;
+    # ids continue after the rows of other recordings of the same table.
+    loaded_ids = loaded_recs.select("bag_files_id")
+    tables_exist = _exists(spark, f"{warehouse}/tables")
+    rejected = None
+    for kind in KINDS:
+        spec = specs_of_kind(kind)[0]
+        rows = checked[kind]
+        valid = rows.where(F.size("rules") == 0)
+        kind_path = f"{warehouse}/tables/{kind}"
+        start = F.lit(0)
+        if tables_exist and _exists(spark, kind_path):
+            tops = (read_stored(spark, kind_path).join(loaded_ids, "bag_files_id", "left_anti")
+                    .groupBy("table_name").agg(F.max("id").alias("_start")))
+            valid = valid.join(tops, "table_name", "left")
+            start = F.coalesce(F.col("_start"), F.lit(0))
+        with_ids = assign_row_ids(valid, "bag_files_id", "msg_index", start=start, partition_by="table_name")
+        replace_partitions(with_ids.select("table_name", *spec.stored_columns), kind_path,
+                           ["table_name", "bag_files_id"])
+        bad = rows.where(F.size("rules") > 0).select(
+            "table_name", "bag_files_id", "bag_file_name", "msg_index", "rules",
+            F.to_json(F.struct(*[c for c in rows.columns if c not in ("rules", "antenna")])).alias("row"))
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    replace_partitions(rejected, f"{warehouse}/quarantine", ["table_name", "bag_files_id"])
 
     # Ingest log: parsed once the facts are written.
     bm_span = (msgs.groupBy("bag_file_name").agg(F.min("record_time_ns").alias("_a"),

@@ -26,6 +26,19 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def write_tasks(spark: SparkSession) -> int | None:
+    """Number of tasks a partitioned write is spread over: the session's shuffle partition count.
+
+    Writes name their partition count so adaptive execution keeps one task per
+    output group instead of merging a small write into one task that then
+    creates every folder and file alone.  ``None`` when the count is not a number.
+    """
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; an error if none is set."""
     root = spark.sparkContext.getCheckpointDir()

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import write_tasks
+
 CSV_OPTIONS = {"escape": '"'}
 
 
@@ -81,7 +83,10 @@ def write_text_files(spark: SparkSession, lines: DataFrame, out_root: str, heade
     targets.join(existed, "path").write.parquet(f"{work}/targets")
     plan = spark.read.parquet(f"{work}/targets")
     todo = lines.join(plan.where(~F.col("existed")).select("path"), "path", "left_semi")
-    ordered = todo.select("path", "header_key", "seq", "line").repartition("path").sortWithinPartitions("path", "seq")
+    tasks = write_tasks(spark)
+    todo = todo.select("path", "header_key", "seq", "line")
+    by_path = todo.repartition(tasks, "path") if tasks else todo.repartition("path")
+    ordered = by_path.sortWithinPartitions("path", "seq")
     header_text = dict(headers)
     open_fs = _fs_opener(out_root)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import write_tasks
+
 PARTITION_COLUMN = "bag_files_id"
 
 # Rows of consecutive order values written by one task per recording (bounds task and file size).
@@ -30,13 +32,19 @@ def _cols(partition_col) -> list[str]:
 
 
 def layout_for_write(df: DataFrame, partition_col=PARTITION_COLUMN) -> DataFrame:
-    """Range-partition and sort rows so files follow recordings and message order."""
+    """Hash-partition and sort rows so files follow recordings and message order.
+
+    Each ``(partition, chunk)`` group lands in exactly one task, so every
+    output folder gets one file per chunk however many tasks write.
+    """
     parts = _cols(partition_col)
     order = _order_column(df)
-    if order is None:
-        return df.repartition(*parts)
-    chunk = F.floor(F.col(order) / F.lit(WRITE_CHUNK))
-    return df.repartition(*[F.col(p) for p in parts], chunk).sortWithinPartitions(*parts, order)
+    keys = [F.col(p) for p in parts]
+    if order is not None:
+        keys.append(F.floor(F.col(order) / F.lit(WRITE_CHUNK)))
+    tasks = write_tasks(df.sparkSession)
+    out = df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+    return out if order is None else out.sortWithinPartitions(*parts, order)
 
 
 def append_partitioned(df: DataFrame, path: str, partition_col=PARTITION_COLUMN) -> None:
