@@ -46,7 +46,7 @@ from sensorlake.plans.conformed import (
 )
 from sensorlake.session import new_work_dir
 from sensorlake.sinks.csv_files import csv_line, header_line, write_text_files
-from sensorlake.sinks.tables import read_stored, replace_partitions
+from sensorlake.sinks.tables import append_partitioned, read_stored, replace_partitions, staged
 from sensorlake.sources.manifest import listed_recordings
 from sensorlake.sources.tables import distinct_messages, read_table
 from sensorlake.specs import BY_TABLE, DEFAULT_EXPORT_SKIP, KINDS, LIDAR_TABLES, REGISTERED, TIME_COLUMNS, specs_of_kind
@@ -114,8 +114,7 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     # folder: every later pass (verdicts, each kind's publish, quarantine) reads
     # only its kind's columns and topics from there, and a lost executor costs a
     # re-read rather than a rescan and reshuffle of the message table.
-    registered_messages(msgs).write.parquet(f"{run}/messages")
-    base = spark.read.parquet(f"{run}/messages")
+    base = staged(registered_messages(msgs), f"{run}/messages")
 
     # Validate every topic before any fact row is written: one pass counts each
     # recording's and table's rows by verdict (this is also the load report).
@@ -473,16 +472,13 @@ def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
     dim_path = f"{work}/bag_files"
     recs = frozen(recordings(spark, root))
     recs.write.parquet(dim_path)
-    base = registered_messages(read_table(spark, root, "bag_messages")).persist()
-    try:
-        kinds = conform_all(None, recs, frozen(stations(spark, root)), base=base)
-        for kind in KINDS:
-            spec = specs_of_kind(kind)[0]
-            cols = [c for c in spec.stored_columns if c != "id"]
-            (kinds[kind].select(table_name_of(spec).alias("table_name"), *cols)
-             .write.partitionBy("table_name", "bag_files_id").parquet(f"{work}/tables/{kind}"))
-    finally:
-        base.unpersist()
+    base = staged(registered_messages(read_table(spark, root, "bag_messages")), f"{work}/messages")
+    kinds = conform_all(None, recs, frozen(stations(spark, root)), base=base)
+    for kind in KINDS:
+        spec = specs_of_kind(kind)[0]
+        cols = [c for c in spec.stored_columns if c != "id"]
+        append_partitioned(kinds[kind].select(table_name_of(spec).alias("table_name"), *cols),
+                           f"{work}/tables/{kind}", ["table_name", "bag_files_id"])
     ids = spark.read.parquet(dim_path).select(F.col("bag_files_id").alias("id")).unionByName(
         spark.createDataFrame([(i,) for i in EXTRA_DELETE_IDS], "id int"))
     return delete_ids(spark, dim_path, f"{work}/tables", list(KINDS), ids, work)
@@ -527,18 +523,14 @@ def write_topic_csv(spark: SparkSession, root: str, out_root: str, skip=DEFAULT_
     """
     work = new_work_dir(spark, "topic-csv")
     lines, headers = topic_frames(spark, root)
-    lines = lines.persist()
-    try:
-        skipped = lines.where(F.col("topic").isin(list(skip))).select("path", "topic").distinct()
-        todo = lines.where(~F.col("topic").isin(list(skip)))
-        report = write_text_files(spark, todo.select("path", "header_key", "seq", "line"), out_root, headers, work)
-        topics = todo.select("path", "topic").distinct()
-        out = report.join(topics, "path").select("path", "topic", "status", "row_count").unionByName(
-            skipped.select("path", "topic", F.lit("skipped").alias("status"), F.lit(0).cast("bigint").alias("row_count")))
-        out.write.parquet(f"{work}/report")
-    finally:
-        lines.unpersist()
-    return spark.read.parquet(f"{work}/report")
+    lines = staged(lines, f"{work}/lines")
+    skipped = lines.where(F.col("topic").isin(list(skip))).select("path", "topic").distinct()
+    todo = lines.where(~F.col("topic").isin(list(skip)))
+    report = write_text_files(spark, todo.select("path", "header_key", "seq", "line"), out_root, headers, work)
+    topics = todo.select("path", "topic").distinct()
+    out = report.join(topics, "path").select("path", "topic", "status", "row_count").unionByName(
+        skipped.select("path", "topic", F.lit("skipped").alias("status"), F.lit(0).cast("bigint").alias("row_count")))
+    return staged(out, f"{work}/report")
 
 
 def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from sensorlake.operators.conform import conform_all, registered_messages, table
 from sensorlake.operators.payloads import lidar_hashes
 from sensorlake.plans.conformed import frozen, recordings, stations
 from sensorlake.session import new_work_dir
-from sensorlake.sinks.tables import append_partitioned, read_stored
+from sensorlake.sinks.tables import append_partitioned, read_stored, staged
 from sensorlake.sources.tables import distinct_messages, read_table
 from sensorlake.specs import KINDS, LIDAR_TABLES, specs_of_kind
 
@@ -150,11 +150,11 @@ def rejected_rows(checked: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def stage_checked(checked: dict[str, DataFrame], staged: str) -> None:
+def stage_checked(checked: dict[str, DataFrame], folder: str) -> None:
     """Write every checked row once, partitioned by ``valid``, ``table_name`` and ``bag_files_id``.
 
-    ``<staged>/valid=true/table_name=<t>`` then holds the rows to load into
-    table ``t``; ``<staged>/valid=false`` is the quarantine, rules included.
+    ``<folder>/valid=true/table_name=<t>`` then holds the rows to load into
+    table ``t``; ``<folder>/valid=false`` is the quarantine, rules included.
     """
     for kind, df in checked.items():
         spec = specs_of_kind(kind)[0]
@@ -162,8 +162,7 @@ def stage_checked(checked: dict[str, DataFrame], staged: str) -> None:
         if spec.station:
             cols.append("base_station_name")
         rows = df.select(*cols, "rules", "table_name", (F.size("rules") == 0).alias("valid"))
-        (rows.repartition("table_name", "bag_files_id").write.mode("append")
-         .partitionBy("valid", "table_name", "bag_files_id").parquet(staged))
+        append_partitioned(rows, folder, ["valid", "table_name", "bag_files_id"])
 
 
 def validated_load(spark: SparkSession, root: str, mode: str = "quarantine",
@@ -177,18 +176,14 @@ def validated_load(spark: SparkSession, root: str, mode: str = "quarantine",
     written when any row is rejected.  Returns the rejected messages.
     """
     out = out or new_work_dir(spark, "validated-load")
-    base = registered_messages(read_table(spark, root, "bag_messages")).persist()
-    try:
-        checked = validate(spark, root, base=base)
-        rejected = rejected_rows(checked)
-        if mode == "strict":
-            rejected.write.parquet(f"{out}/rejected")
-            stored = spark.read.parquet(f"{out}/rejected")
-            if stored.limit(1).count() > 0:
-                return stored
-        stage_checked(checked, out)
-    finally:
-        base.unpersist()
+    work = new_work_dir(spark, "validated-load-work")
+    base = staged(registered_messages(read_table(spark, root, "bag_messages")), f"{work}/messages")
+    checked = validate(spark, root, base=base)
+    if mode == "strict":
+        stored = staged(rejected_rows(checked), f"{out}/rejected")
+        if stored.limit(1).count() > 0:
+            return stored
+    stage_checked(checked, out)
     return (spark.read.option("mergeSchema", "true").parquet(out)
             .where(~F.col("valid")).select("bag_file_name", "msg_index", "table_name", "rules"))
 

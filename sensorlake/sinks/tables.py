@@ -60,6 +60,17 @@ def replace_partitions(df: DataFrame, path: str, partition_col=PARTITION_COLUMN)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (a fresh folder in the shared work area) and return the stored copy.
+
+    Frames read by several later passes are staged rather than cached: each
+    pass reads only the columns and rows it needs, and a lost executor costs a
+    re-read instead of recomputing the scan and shuffle behind the frame.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, partition_col: str = PARTITION_COLUMN) -> DataFrame:
     df = spark.read.parquet(path)
     if partition_col in df.columns:
