@@ -116,20 +116,21 @@ def lookup_recording_id(recs: DataFrame, name: str) -> int | None:
 def recording_front_fixes(spark: SparkSession, root: str, recording: str = DEFAULT_RECORDING) -> DataFrame:
     """All front-antenna GPS fixes of one recording, keys resolved.
 
-    The conformed front GGA table is stored partitioned by ``bag_files_id``;
-    the recording's id is looked up (never inserted) and only its partition
-    is read back.
+    The recording and topic filter is applied to the message scan itself, so
+    Parquet skips the row groups of other recordings and only this
+    recording's front fixes are decoded and deduplicated.  The recording id
+    comes from the dimension by join (never inserted: a name with no messages
+    yields no rows); station ids come from the station dimension of all fixes,
+    a one-column distinct.  On a warehouse loaded by ``ingest_bags`` the same
+    rows are one partition of the stored front GGA table (``read_where``).
     """
-    recs = recordings(spark, root).cache()
-    rec_id = lookup_recording_id(recs, recording)
-    gga = C.conform_kind(read_table(spark, root, "bag_messages"), "gga", recs, stations(spark, root))
-    front = gga.where(F.col("antenna") == "front").drop("antenna", "bag_file_name")
-    path = new_work_dir(spark, "front-gga")
-    append_partitioned(front, path)
-    stored = read_where(spark, path, "bag_files_id", rec_id)
-    recs.unpersist()
-    return stored.select("msg_index", "bag_files_id", *[c for c in front.columns
-                                                         if c not in ("msg_index", "bag_files_id")])
+    front_topic = next(s.topic for s in specs_of_kind("gga") if s.antenna == "front")
+    mine = read_table(spark, root, "bag_messages").where(
+        (F.col("bag_file_name") == F.lit(recording)) & (F.col("topic") == F.lit(front_topic)))
+    gga = C.conform_kind(mine, "gga", recordings(spark, root), stations(spark, root))
+    front = gga.drop("antenna", "bag_file_name")
+    return front.select("msg_index", "bag_files_id", *[c for c in front.columns
+                                                        if c not in ("msg_index", "bag_files_id")])
 
 
 def read_table_where(spark: SparkSession, root: str, recording: str = DEFAULT_RECORDING) -> DataFrame:
