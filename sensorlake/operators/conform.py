@@ -108,18 +108,22 @@ def registered_messages(messages: DataFrame) -> DataFrame:
 
 def conform_all(messages: DataFrame | None, recordings: DataFrame, stations: DataFrame,
                 keep_station: bool = False, base: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every message kind conformed from one deduplicated frame (one scan, one shuffle reused).
+    """Every message kind conformed.
 
-    ``base`` may pass the result of ``registered_messages`` already computed
-    (for example persisted for a job that writes every kind).
+    Without ``base`` each kind filters its own topics before deduplicating, so
+    every message is shuffled once, with only its kind's fields (the topic
+    filter cannot move below a deduplication on its own).  ``base`` may pass
+    the result of ``registered_messages`` already computed and stored (for a
+    job that reads every kind several times); it is then only routed.
     """
-    if base is None:
-        base = registered_messages(messages)
     out = {}
     for kind in KINDS:
         specs = specs_of_kind(kind)
-        routed = base.where(F.col("topic").isin([s.topic for s in specs])).select(
-            "bag_file_name", "msg_index", "topic", "record_time_ns", "_secs", "_nsecs", *project_fields(specs))
+        if base is None:
+            routed = routed_messages(messages, specs)
+        else:
+            routed = base.where(F.col("topic").isin([s.topic for s in specs])).select(
+                "bag_file_name", "msg_index", "topic", "record_time_ns", "_secs", "_nsecs", *project_fields(specs))
         out[kind] = finish(routed, specs, recordings, stations if kind == "gga" else None, keep_station)
     return out
 
