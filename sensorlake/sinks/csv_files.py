@@ -77,6 +77,7 @@ def write_text_files(spark: SparkSession, lines: DataFrame, out_root: str, heade
     is ``written`` or ``kept`` (the file existed before the run; ``row_count`` 0).
     """
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     targets = lines.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
     existed = existing_targets(spark, targets, out_root)
@@ -104,10 +105,15 @@ def write_text_files(spark: SparkSession, lines: DataFrame, out_root: str, heade
                 done_counts.append(count)
 
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            keys = batch.column("header_key").to_pylist()
-            texts = batch.column("line").to_pylist()
-            for p, k, t in zip(paths, keys, texts):
+            n = batch.num_rows
+            if n == 0:
+                continue
+            paths = batch.column("path")
+            # Rows arrive sorted by path: write each run of one path with a single call.
+            changed = pc.fill_null(pc.not_equal(paths.slice(1), paths.slice(0, n - 1)), False)
+            bounds = [0, *[i + 1 for i in pc.indices_nonzero(changed).to_pylist()], n]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                p = paths[a].as_py()
                 if p != current:
                     close()
                     current, count = p, 0
@@ -116,9 +122,10 @@ def write_text_files(spark: SparkSession, lines: DataFrame, out_root: str, heade
                     filesystem.create_dir(parent, recursive=True)
                     tmp = f"{parent}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
                     stream = filesystem.open_output_stream(tmp)
-                    stream.write((header_text[k] + "\n").encode("utf-8"))
-                stream.write(((t or "") + "\n").encode("utf-8"))
-                count += 1
+                    stream.write((header_text[batch.column("header_key")[a].as_py()] + "\n").encode("utf-8"))
+                texts = pc.fill_null(batch.column("line").slice(a, b - a), "").to_pylist()
+                stream.write(("\n".join(texts) + "\n").encode("utf-8"))
+                count += b - a
         close()
         yield pa.RecordBatch.from_arrays([pa.array(done_paths, pa.string()), pa.array(done_counts, pa.int64())],
                                          names=["path", "written"])
