@@ -26,6 +26,35 @@ def test_recording_read_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(bag_files_id" in plan
 
 
+def test_recording_fixes_filter_the_message_scan(spark, sf001):
+    """Only the recording's front fixes are read and decoded; no whole-table conform or write."""
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(conformed.recording_front_fixes(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert f"EqualTo(bag_file_name,{conformed.DEFAULT_RECORDING})" in plan
+    assert "EqualTo(topic,/GPS_SparkFun_Front_GGA)" in plan
+    assert "InsertIntoHadoopFsRelation" not in plan
+
+
+def test_unknown_recording_has_no_fixes(spark, sf001):
+    assert conformed.recording_front_fixes(spark, sf001, "no_such_recording.bag").count() == 0
+
+
+def test_each_kind_deduplicates_only_its_own_topics(spark, sf001):
+    """The topic filter of a kind sits below its deduplication, so each message is shuffled once."""
+    from sensorlake.operators.conform import conform_all
+    from sensorlake.sources.tables import read_table
+
+    kinds = conform_all(read_table(spark, sf001, "bag_messages"), conformed.recordings(spark, sf001),
+                        conformed.stations(spark, sf001))
+    plan = _plan(kinds["encoder"])
+    assert "/parseEncoder" in plan
+    assert "/GPS_SparkFun_Front_GGA" not in plan
+
+
 def test_dropouts_match_brute_force(spark, data_dir):
     """Long gaps per recording and topic, recomputed in plain Python from the Parquet rows."""
     import numpy as np
