@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import gps_time, publish_time, record_time_seconds
 from sensorlake.operators.keys import station_name
+from sensorlake.sinks.tables import staged
 from sensorlake.sources.tables import distinct_messages
 from sensorlake.specs import KINDS, REGISTERED, TIME_COLUMNS, CustomTopicSpec, TopicSpec, specs_of_kind
 
@@ -96,14 +97,36 @@ def conform_kind(messages: DataFrame, kind: str, recordings: DataFrame,
     return finish(routed_messages(messages, specs), specs, recordings, stations, keep_station)
 
 
+# Column of the staged registered messages naming each message's kind; the stage is partitioned by it.
+KIND_COLUMN = "kind"
+
+
+def kind_of_topic() -> Column:
+    """CASE expression mapping each registered topic to its message kind."""
+    expr = None
+    for s in REGISTERED:
+        expr = (F.when(F.col("topic") == s.topic, F.lit(s.kind)) if expr is None
+                else expr.when(F.col("topic") == s.topic, F.lit(s.kind)))
+    return expr
+
+
 def registered_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages of every registered topic with all field structs, deduplicated once."""
+    """Distinct messages of every registered topic with all field structs and their kind, deduplicated once."""
     topics = [s.topic for s in REGISTERED]
     structs = list(dict.fromkeys(s.struct for s in REGISTERED))
     projected = messages.where(F.col("topic").isin(topics)).select(
         "bag_file_name", "msg_index", "topic", "record_time_ns",
         F.col("header.stamp.secs").alias("_secs"), F.col("header.stamp.nsecs").alias("_nsecs"), *structs)
-    return distinct_messages(projected, *projected.columns)
+    return distinct_messages(projected, *projected.columns).withColumn(KIND_COLUMN, kind_of_topic())
+
+
+def stage_registered(messages: DataFrame, path: str) -> DataFrame:
+    """``registered_messages`` written once to ``path`` partitioned by kind, and read back.
+
+    Jobs that conform every kind several times (verdicts, publish, quarantine)
+    then read only the folder of the kind at hand.
+    """
+    return staged(registered_messages(messages), path, [KIND_COLUMN])
 
 
 def conform_all(messages: DataFrame | None, recordings: DataFrame, stations: DataFrame,
@@ -113,8 +136,8 @@ def conform_all(messages: DataFrame | None, recordings: DataFrame, stations: Dat
     Without ``base`` each kind filters its own topics before deduplicating, so
     every message is shuffled once, with only its kind's fields (the topic
     filter cannot move below a deduplication on its own).  ``base`` may pass
-    the result of ``registered_messages`` already computed and stored (for a
-    job that reads every kind several times); it is then only routed.
+    the result of ``stage_registered`` (for a job that reads every kind several
+    times); each kind then reads only its partition of the stage.
     """
     out = {}
     for kind in KINDS:
@@ -122,7 +145,8 @@ def conform_all(messages: DataFrame | None, recordings: DataFrame, stations: Dat
         if base is None:
             routed = routed_messages(messages, specs)
         else:
-            routed = base.where(F.col("topic").isin([s.topic for s in specs])).select(
+            rows = base.where(F.col(KIND_COLUMN) == kind) if KIND_COLUMN in base.columns else base
+            routed = rows.where(F.col("topic").isin([s.topic for s in specs])).select(
                 "bag_file_name", "msg_index", "topic", "record_time_ns", "_secs", "_nsecs", *project_fields(specs))
         out[kind] = finish(routed, specs, recordings, stations if kind == "gga" else None, keep_station)
     return out

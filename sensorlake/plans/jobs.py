@@ -33,7 +33,7 @@ from sensorlake.functions.times import ns_to_timestamp
 from sensorlake.operators import payloads as P
 from sensorlake.operators.flatten import record_time_text
 from sensorlake.operators import quality as Q
-from sensorlake.operators.conform import conform_all, registered_messages, table_name_of
+from sensorlake.operators.conform import conform_all, stage_registered, table_name_of
 from sensorlake.operators.keys import assign_row_ids, encode_first_seen, gga_station_names, rank_distinct
 from sensorlake.plans.catalog import attach_pose
 from sensorlake.plans.conformed import (
@@ -112,9 +112,9 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
 
     # The registered messages are deduplicated once and staged in the shared
     # folder: every later pass (verdicts, each kind's publish, quarantine) reads
-    # only its kind's columns and topics from there, and a lost executor costs a
+    # only its kind's folder and columns from there, and a lost executor costs a
     # re-read rather than a rescan and reshuffle of the message table.
-    base = staged(registered_messages(msgs), f"{run}/messages")
+    base = stage_registered(msgs, f"{run}/messages")
 
     # Validate every topic before any fact row is written: one pass counts each
     # recording's and table's rows by verdict (this is also the load report).
@@ -472,7 +472,7 @@ def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
     dim_path = f"{work}/bag_files"
     recs = frozen(recordings(spark, root))
     recs.write.parquet(dim_path)
-    base = staged(registered_messages(read_table(spark, root, "bag_messages")), f"{work}/messages")
+    base = stage_registered(read_table(spark, root, "bag_messages"), f"{work}/messages")
     kinds = conform_all(None, recs, frozen(stations(spark, root)), base=base)
     for kind in KINDS:
         spec = specs_of_kind(kind)[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.names import strip_quotes
 from sensorlake.operators import quality as Q
-from sensorlake.operators.conform import conform_all, registered_messages, table_name_of
+from sensorlake.operators.conform import conform_all, stage_registered, table_name_of
 from sensorlake.operators.payloads import lidar_hashes
 from sensorlake.plans.conformed import frozen, recordings, stations
 from sensorlake.session import new_work_dir
@@ -177,7 +177,7 @@ def validated_load(spark: SparkSession, root: str, mode: str = "quarantine",
     """
     out = out or new_work_dir(spark, "validated-load")
     work = new_work_dir(spark, "validated-load-work")
-    base = staged(registered_messages(read_table(spark, root, "bag_messages")), f"{work}/messages")
+    base = stage_registered(read_table(spark, root, "bag_messages"), f"{work}/messages")
     checked = validate(spark, root, base=base)
     if mode == "strict":
         stored = staged(rejected_rows(checked), f"{out}/rejected")

@@ -60,14 +60,17 @@ def replace_partitions(df: DataFrame, path: str, partition_col=PARTITION_COLUMN)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
-def staged(df: DataFrame, path: str) -> DataFrame:
+def staged(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (a fresh folder in the shared work area) and return the stored copy.
 
     Frames read by several later passes are staged rather than cached: each
     pass reads only the columns and rows it needs, and a lost executor costs a
     re-read instead of recomputing the scan and shuffle behind the frame.
+    With ``partition_by`` a pass that filters on those columns lists and reads
+    only its own folders.
     """
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
