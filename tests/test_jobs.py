@@ -76,6 +76,26 @@ def test_text_files_never_overwrite_and_skip_empty(spark):
     assert not any(n.endswith(".tmp") for n in os.listdir(os.path.join(out, "r")))
 
 
+def test_text_files_hold_each_paths_lines_in_order(spark):
+    """Many files share a task and a batch; each gets its own header and its lines by ``seq``."""
+    out = tempfile.mkdtemp(dir="/tmp")
+    rows, expected = [], {}
+    for i in range(40):
+        path, key = f"rec{i % 3}/topic{i}.csv", ("a" if i % 2 else "b")
+        n = 1 + i % 5
+        texts = [None if (i == 7 and j == 1) else f"{i},{j}" for j in range(n)]
+        rows.extend((path, key, j, texts[j]) for j in reversed(range(n)))
+        head = "x,y" if key == "a" else "p,q"
+        expected[path] = head + "\n" + "".join(f"{t or ''}\n" for t in texts)
+    lines = spark.createDataFrame(rows, "path string, header_key string, seq bigint, line string")
+    report = write_text_files(spark, lines, out, {"a": header_line(["x", "y"]), "b": header_line(["p", "q"])},
+                              new_work_dir(spark, "t"))
+    counts = {r.path: r.row_count for r in report.collect()}
+    assert counts == {p: t.count("\n") - 1 for p, t in expected.items()}
+    for path, text in expected.items():
+        assert open(os.path.join(out, path)).read() == text
+
+
 def test_export_round_trip(spark, small):
     wh = new_work_dir(spark, "test-export")
     names = spark.read.parquet(f"{small}/bag_messages.parquet").select("bag_file_name").distinct()
