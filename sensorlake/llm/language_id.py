@@ -114,7 +114,7 @@ def identify_languages(rows: DataFrame, model: TextModel, declared_trust: float
     levels = stored(
         by_host.select(F.col("suffix").alias("s"), F.col("host").alias("h"), array("by_host"))
         .join(by_suffix.select(F.col("suffix").alias("s2"), array("by_suffix")), F.col("s").eqNullSafe(F.col("s2")))
-        .join(F.broadcast(overall.select(array("overall")).withColumn("one", F.lit(1))), F.lit(1) == F.col("one"))
+        .withColumn("overall", overall.select(array("overall")).scalar())
         .select("s", "h", "by_host", "by_suffix", "overall"), "language-priors")
 
     def share(level: str, prior: Callable[[int], Column], k: int) -> Column:

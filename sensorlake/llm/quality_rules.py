@@ -103,10 +103,10 @@ def thresholds(scored: DataFrame, least_rows: int = 200) -> DataFrame:
     rated = scored.filter("n_words > 0").select("lang", "source", *[c.alias(r) for r, c in _rates().items()])
     fine = stored(_sketch(rated, ["lang", "source"], parts=False), "quality-sketches")
     by_lang = _sketch(fine, ["lang"], parts=True).select(F.col("lang").alias("l"), F.struct("n", *_rates()).alias("by_lang"))
-    overall = _sketch(fine.withColumn("one", F.lit(1)), ["one"], parts=True).select("one", F.struct("n", *_rates()).alias("overall"))
+    overall = _sketch(fine, [], parts=True)
     levels = (
-        fine.withColumn("one", F.lit(1)).join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
-        .join(F.broadcast(overall), "one")
+        fine.join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
+        .withColumn("overall", overall.select(F.struct("n", *_rates())).scalar())
     )
     limits = []
     for r in _rates():
