@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.storage import content_keys, stored
 
-LARGE_BUCKET = 32
+# A bucket is compared pair by pair up to this size, plus what chance alone puts into it.
+SMALL_BUCKET = 4
 
 
 def _signed(x: int) -> int:
@@ -66,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select("doc_id", key.alias("text_key"), key2.alias("text_key2"), of("text").alias("fingerprint"))
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = 4, large: int = LARGE_BUCKET) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, max_bits: int = 4, small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """Edges (``a``, ``b``), a < b, that join every two distinct fingerprints within ``max_bits`` bits, directly or by a chain.
 
     ``prints`` has one column ``f`` of distinct values and must be cheap to read again.  Every edge is itself within ``max_bits``, which must be even.
@@ -74,12 +75,15 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 4, large: int = LARGE
     if max_bits % 2:
         raise ValueError("max_bits must be even, so that two fingerprints can meet halfway")
     halves = [range(0, 32), range(32, 64)]
+    flips = (max_bits // 2 + 1) // 2
+    by_chance = prints.count() * len(_masks(halves[0], flips)) / 2 ** 32
+    large = small_bucket + round(8 * by_chance)
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     variants = []
     for half, bits in enumerate(halves):
         keep = _signed(sum(1 << b for b in bits))
         flipped = F.col("f").bitwiseAND(F.lit(keep)).bitwiseXOR(F.col("mask"))
-        masks = F.array(*[F.lit(m).cast("long") for m in _masks(bits, (max_bits // 2 + 1) // 2)])
+        masks = F.array(*[F.lit(m).cast("long") for m in _masks(bits, flips)])
         variants.append(prints.select("f", F.explode(masks).alias("mask")).select("f", F.lit(half).cast("byte").alias("half"), flipped.alias("v")))
     all_variants = variants[0].unionByName(variants[1])
     buckets = stored(all_variants.groupBy("half", "v").agg(F.count(F.lit(1)).alias("n"), F.min("f").alias("a"), F.max("f").alias("b")).filter("n > 1"),
@@ -146,7 +150,8 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     first = grouped_fingerprints(docs, shingle_words, max_bits).groupBy("root").agg(F.min(rank).alias("first"))
     chosen = stored(first.select(F.col("first.text_key").alias("__first"), F.col("first.text_key2").alias("__first2")), "simhash-kept")
     key, key2 = content_keys("doc_id", "text")
-    kept = docs.withColumns({"__key": key, "__key2": key2}).join(chosen, (F.col("__key") == F.col("__first")) & (F.col("__key2") == F.col("__first2")), "left_semi")
+    # There are about as many keys as documents, so they are never broadcast.
+    kept = docs.withColumns({"__key": key, "__key2": key2}).join(chosen.hint("merge"), (F.col("__key") == F.col("__first")) & (F.col("__key2") == F.col("__first2")), "left_semi")
     # Repeated rows have equal keys; one of them stays.
     nth = F.row_number().over(Window.partitionBy("__key", "__key2").orderBy("doc_id"))
     return kept.withColumn("__nth", nth).filter("__nth = 1").drop("__key", "__key2", "__nth")

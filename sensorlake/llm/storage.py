@@ -32,9 +32,9 @@ def content_keys(*columns: str | Column) -> tuple[Column, Column]:
 def without(df: DataFrame, rejected: DataFrame, *columns: str) -> DataFrame:
     """Rows of ``df`` whose content keys over ``columns`` are not in ``rejected``, a frame of the two keys.
 
-    The rejected keys are stored first, so they are broadcast only if their measured size allows it.
+    The number of rejected rows grows with the input, so both sides are shuffled on the keys whatever the size.
     """
-    bad = stored(rejected, "rejected").toDF("__bad", "__bad2")
+    bad = stored(rejected, "rejected").toDF("__bad", "__bad2").hint("merge")
     key, key2 = content_keys(*columns)
     return df.join(bad, (key == F.col("__bad")) & (key2 == F.col("__bad2")), "left_anti")
 
