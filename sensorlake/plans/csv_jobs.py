@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.names import strip_quotes
 from sensorlake.functions.times import publish_time
 from sensorlake.operators import quality as Q
 from sensorlake.operators.keys import assign_row_ids, new_keys
@@ -82,9 +83,11 @@ def drop_empty_rows(spark: SparkSession, root: str) -> DataFrame:
     values = read_topic_csv(spark, root)
     per_line = values.groupBy("path", "line_no").agg(
         F.max(F.when(~_empty(F.col("value")), F.lit(1)).otherwise(F.lit(0))).alias("_has"))
-    return per_line.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("_has").cast("bigint").alias("kept"),
-        F.sum(F.lit(1) - F.col("_has")).cast("bigint").alias("dropped"))
+    counts = per_line.groupBy("path").agg(F.count(F.lit(1)).alias("lines"), F.sum("_has").cast("bigint").alias("kept"))
+    # A file with a header and no data lines has its row too.
+    files = legacy_files(spark, root).where("complete").select("path")
+    lines, kept = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("lines", "kept"))
+    return files.join(counts, "path", "left").select("path", lines.alias("lines"), kept.alias("kept"), (lines - kept).alias("dropped"))
 
 
 def cast_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +117,7 @@ def conform_lines(lines: DataFrame, spec: TopicSpec) -> DataFrame:
         rules.append((f"cast:{f.column}", ~T.readable(text, f.text_type)))
     extra = []
     if spec.station:
-        extra.append(T.as_null(T.field("BaseStationID")).alias("base_station_name"))
+        extra.append(strip_quotes(T.as_null(T.field("BaseStationID"))).alias("base_station_name"))
     times = []
     for src, col in (("secs", "ros_seconds"), ("nsecs", "ros_nanoseconds"), ("rosbagTimestamp", "_record_ns")):
         text = T.as_null(T.field(src))

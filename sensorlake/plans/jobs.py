@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ from sensorlake.operators import payloads as P
 from sensorlake.operators.flatten import record_time_text
 from sensorlake.operators import quality as Q
 from sensorlake.operators.conform import conform_all, stage_registered, table_name_of
-from sensorlake.operators.keys import assign_row_ids, encode_first_seen, gga_station_names, rank_distinct
+from sensorlake.operators.keys import assign_row_ids, encode_first_seen, gga_station_names, new_keys, rank_distinct
 from sensorlake.plans.catalog import attach_pose
 from sensorlake.plans.conformed import (
     DEFAULT_RECORDING,
@@ -55,12 +56,15 @@ from sensorlake.specs import BY_TABLE, DEFAULT_EXPORT_SKIP, KINDS, LIDAR_TABLES,
 STATION_DEFAULT_MESSAGE = None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is there; any error but a missing or empty folder is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _text_arrays(df: DataFrame) -> DataFrame:
@@ -86,29 +90,33 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     wanted = names.select("bag_file_name").distinct()
     msgs = read_table(spark, root, "bag_messages").join(wanted, "bag_file_name", "left_semi")
 
-    # Dimensions: ids are the recording and station ranks over all messages, so
-    # every job that conforms the same recordings agrees on them.
-    recs = frozen(recordings(spark, root))
+    # Stored ids are permanent: a known recording or station keeps its id and a new one gets the next
+    # free id. The first load numbers names by their rank over all messages.
     rec_path = f"{warehouse}/bag_files"
+    ranked = recordings(spark, root).join(wanted, "bag_file_name", "left_semi")
+    if table_exists(spark, rec_path):
+        known = spark.read.parquet(rec_path).select("bag_file_name", "bag_files_id")
+        ranked = known.unionByName(new_keys(known, ranked.select("bag_file_name"), "bag_file_name", "bag_files_id"))
+    recs = staged(ranked, f"{run}/bag_files")
+    recs.write.mode("overwrite").parquet(rec_path)
     loaded_recs = recs.join(wanted, "bag_file_name", "left_semi")
-    stored_recs = spark.read.parquet(rec_path) if _exists(spark, rec_path) else None
-    merged = loaded_recs if stored_recs is None else stored_recs.join(loaded_recs, "bag_file_name", "left_anti") \
-        .select("bag_file_name", "bag_files_id").unionByName(loaded_recs)
-    merged.write.parquet(f"{run}/bag_files")
-    spark.read.parquet(f"{run}/bag_files").write.mode("overwrite").parquet(rec_path)
 
-    st = frozen(stations(spark, root)).where(Q.trimmed_length("base_station_name") <= Q.STATION_NAME_LENGTH)
     st_path = f"{warehouse}/base_station_messages"
-    seen = gga_station_names(msgs).select("base_station_name").distinct()
-    new_st = st.join(seen, "base_station_name", "left_semi")
-    if _exists(spark, st_path):
-        new_st = new_st.join(spark.read.parquet(st_path).select("base_station_name"), "base_station_name", "left_anti")
-    (new_st.select("base_station_name", F.col("base_station_messages_id").alias("id"),
-                   F.lit(STATION_DEFAULT_MESSAGE).cast("string").alias("base_station_message"),
-                   F.lit(load_time).cast("timestamp_ntz").alias("base_station_message_timestamp"))
+    seen = gga_station_names(msgs).where(F.col("base_station_name").isNotNull()).select("base_station_name").distinct()
+    known_st = None
+    if table_exists(spark, st_path):
+        known_st = spark.read.parquet(st_path).select("base_station_name", F.col("id").alias("base_station_messages_id"))
+        new_st = new_keys(known_st, seen, "base_station_name", "base_station_messages_id")
+    else:
+        new_st = stations(spark, root).join(seen, "base_station_name", "left_semi")
+    new_st = staged(new_st, f"{run}/stations")
+    # Overlong names have an id while their fixes are checked, so only the length rule reports them; they are not stored.
+    dim_st = staged(new_st if known_st is None else known_st.unionByName(new_st), f"{run}/all_stations")
+    (new_st.where(Q.trimmed_length("base_station_name") <= Q.STATION_NAME_LENGTH)
+     .select("base_station_name", F.col("base_station_messages_id").alias("id"),
+             F.lit(STATION_DEFAULT_MESSAGE).cast("string").alias("base_station_message"),
+             F.lit(load_time).cast("timestamp_ntz").alias("base_station_message_timestamp"))
      .write.mode("append").parquet(st_path))
-    dim_st = frozen(spark.read.parquet(st_path).select("base_station_name",
-                                                       F.col("id").alias("base_station_messages_id")))
 
     # The registered messages are deduplicated once and staged in the shared
     # folder: every later pass (verdicts, each kind's publish, quarantine) reads
@@ -136,7 +144,6 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     # Publish: replace the loaded recordings' partitions, one write per message kind;
     # ids continue after the rows of other recordings of the same table.
     loaded_ids = loaded_recs.select("bag_files_id")
-    tables_exist = _exists(spark, f"{warehouse}/tables")
     rejected = None
     for kind in KINDS:
         spec = specs_of_kind(kind)[0]
@@ -144,7 +151,7 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
         valid = rows.where(F.size("rules") == 0)
         kind_path = f"{warehouse}/tables/{kind}"
         start = F.lit(0)
-        if tables_exist and _exists(spark, kind_path):
+        if table_exists(spark, kind_path):
             tops = (read_stored(spark, kind_path).join(loaded_ids, "bag_files_id", "left_anti")
                     .groupBy("table_name").agg(F.max("id").alias("_start")))
             valid = valid.join(tops, "table_name", "left")
@@ -184,7 +191,7 @@ def table_path(warehouse: str, table: str) -> str:
 def upsert_log(spark: SparkSession, warehouse: str, rows: DataFrame, run: str) -> None:
     """Merge ``rows`` into the ingest log by ``bag_file_name`` (staged, then replaced)."""
     path = f"{warehouse}/ingest_log"
-    merged = merge_by_key(spark.read.parquet(path) if _exists(spark, path) else None, rows, ["bag_file_name"])
+    merged = merge_by_key(spark.read.parquet(path) if table_exists(spark, path) else None, rows, ["bag_file_name"])
     merged.write.parquet(f"{run}/ingest_log")
     spark.read.parquet(f"{run}/ingest_log").write.mode("overwrite").parquet(path)
 
@@ -235,7 +242,7 @@ def export_stored_recording(spark: SparkSession, warehouse: str, recording: str,
     lines, headers = None, {}
     for spec in REGISTERED:
         path = table_path(warehouse, spec.table)
-        if spec.topic in skip or not _exists(spark, path):
+        if spec.topic in skip or not table_exists(spark, path):
             continue
         rows = _text_arrays(read_stored(spark, path).where(F.col("bag_files_id") == F.lit(rec_id))
                             .select(*spec.stored_columns))
@@ -423,7 +430,7 @@ def delete_ids(spark: SparkSession, dim_path: str, tables_root: str, table_names
     refs = None
     for t in table_names:
         path = f"{tables_root}/{t}"
-        if _exists(spark, path):
+        if table_exists(spark, path):
             r = read_stored(spark, path).select(F.col("bag_files_id").alias("id")).distinct()
             refs = r if refs is None else refs.unionByName(r)
     refs = refs.distinct() if refs is not None else spark.createDataFrame([], "id int")

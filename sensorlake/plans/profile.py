@@ -112,7 +112,7 @@ READ_TOPICS = DEFAULT_TOPICS + tuple(t for t, _ in LIDAR_TABLES)
 
 def read_bag(spark: SparkSession, root: str, topics=READ_TOPICS) -> DataFrame:
     """One envelope row per distinct message on ``topics``, with the header stamp."""
-    env = distinct_envelopes(spark, root, "header").where(F.col("topic").isin(list(topics)))
+    env = distinct_envelopes(spark, root, "header", topics=topics)
     return env.select("bag_file_name", "msg_index", "topic", "msg_type", "record_time_ns",
                       F.col("header.stamp.secs").alias("secs"), F.col("header.stamp.nsecs").alias("nsecs"))
 

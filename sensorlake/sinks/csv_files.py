@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.session import write_tasks
 
-CSV_OPTIONS = {"escape": '"'}
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_line(columns: list[str]) -> Column:

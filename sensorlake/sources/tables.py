@@ -38,8 +38,8 @@ def all_envelopes(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     return bm.unionByName(pm)
 
 
-def distinct_envelopes(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    """Envelopes of every distinct message of both tables.
+def distinct_envelopes(spark: SparkSession, root: str, *extra: str, topics=None) -> DataFrame:
+    """Envelopes of every distinct message of both tables, or of those on ``topics``.
 
     Copies of a message occur within one table; the two tables number their
     messages independently, so the same ``(bag_file_name, msg_index)`` can name
@@ -47,8 +47,9 @@ def distinct_envelopes(spark: SparkSession, root: str, *extra: str) -> DataFrame
     own, then the two are unioned.
     """
     cols = ["bag_file_name", "msg_index", "topic", "msg_type", "record_time_ns", *extra]
-    bm = distinct_messages(read_table(spark, root, "bag_messages").select(*cols), *cols)
-    pm = distinct_messages(read_table(spark, root, "payload_messages").select(*cols), *cols)
+    on_topics = F.lit(True) if topics is None else F.col("topic").isin(list(topics))
+    bm, pm = (distinct_messages(read_table(spark, root, t).where(on_topics).select(*cols), *cols)
+              for t in ("bag_messages", "payload_messages"))
     return bm.unionByName(pm)
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.names import is_bag_file
-from sensorlake.plans.jobs import load_recordings
+from sensorlake.plans.jobs import load_recordings, table_exists
 from sensorlake.session import new_work_dir
+from sensorlake.sinks.tables import staged
 
 LISTING_SCHEMA = "path string, file_name string, size_bytes bigint, modification_time timestamp"
 
@@ -35,6 +36,10 @@ def run_incremental(spark: SparkSession, root: str, stream: DataFrame, warehouse
         rows = (batch.where(is_bag_file("file_name"))
                 .groupBy(F.col("file_name").alias("bag_file_name"))
                 .agg(F.min_by("size_bytes", F.struct("modification_time", "path")).alias("bag_file_size")))
+        # A later snapshot names old recordings again; those already parsed are not loaded twice.
+        if table_exists(spark, f"{warehouse}/ingest_log"):
+            parsed = spark.read.parquet(f"{warehouse}/ingest_log").where("parsed").select("bag_file_name")
+            rows = staged(rows.join(parsed, "bag_file_name", "left_anti"), new_work_dir(spark, "new-recordings"))
         if rows.limit(1).count() == 0:
             return
         load_recordings(spark, root, warehouse, rows.select("bag_file_name"), rows)

@@ -47,3 +47,28 @@ def test_read_dump_files_opens_underscore_names(spark):
     df = T.read_dump_files(spark, [path]).collect()
     assert df[0].content.startswith("rosbagTimestamp")
     assert spark.read.schema("a string").option("header", True).csv(folder).count() == 0
+
+
+def test_a_scan_of_two_thousand_ranges_is_one_field(spark):
+    ranges = "[" + ",".join(f"{i / 7:.6f}" for i in range(2000)) + "]"
+    line = f'1,"{ranges}","say ""hi"", ok",,last'
+    got = spark.createDataFrame([(line,)], "line string").select(T.split_fields("line")).first()[0]
+    assert got == ["1", ranges, 'say "hi", ok', "", "last"]
+
+
+def test_numbers_are_plain_decimals(spark):
+    texts = ["1.5", "-2", ".5", "3.", "1e3", "inf", "-Infinity", "NaN", "1.5f", "12d", "0x1p3", "abc", "1,5"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(T.read_double(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in got] == [True] * 8 + [False] * 5
+
+
+def test_an_array_with_an_unreadable_element_is_refused(spark):
+    frame = spark.createDataFrame([("[1,2.5]",), ("[abc,1]",), ("[]",), ("[null,1]",)], "t string")
+    assert [r[0] for r in frame.select(T.readable(F.col("t"), "array<float>")).collect()] == [True, False, True, True]
+
+
+def test_exported_text_keeps_its_outer_spaces(spark):
+    from sensorlake.sinks.csv_files import csv_line
+
+    frame = spark.createDataFrame([("  T ", 1)], "mode string, n int")
+    assert frame.select(csv_line(["mode", "n"])).first()[0] == "  T ,1"

@@ -155,3 +155,43 @@ def test_scan_pose_export_round_trip(spark, small):
                                                              "latitude").collect()}
     assert got == want
     assert jobs.scan_pose_export(spark, small, out).count() == 0
+
+
+def test_a_later_recording_that_sorts_first_takes_no_stored_id(spark, small):
+    wh = new_work_dir(spark, "test-ids")
+    names = spark.read.parquet(f"{small}/bag_messages.parquet").select("bag_file_name").distinct().orderBy("bag_file_name")
+    early, late = (names.where(F.col("bag_file_name") == r[0]) for r in (names.first(), names.tail(1)[0]))
+    jobs.load_recordings(spark, small, wh, late)
+    before = _rows(read_stored(spark, f"{wh}/tables/encoder"))
+    old = spark.read.parquet(f"{wh}/bag_files").first()
+    jobs.load_recordings(spark, small, wh, early)
+    ids = {r.bag_file_name: r.bag_files_id for r in spark.read.parquet(f"{wh}/bag_files").collect()}
+    assert ids[old.bag_file_name] == old.bag_files_id and len(set(ids.values())) == 2
+    stored = read_stored(spark, f"{wh}/tables/encoder")
+    assert _rows(stored.where(F.col("bag_files_id") == old.bag_files_id)) == before
+    assert stored.select("table_name", "id").distinct().count() == stored.count()
+
+
+def test_a_second_listing_loads_only_its_new_recording(spark, small, tmp_path):
+    from sensorlake.streaming import incremental
+
+    listing = spark.read.parquet(f"{small}/bag_listing.parquet")
+    loaded = spark.read.parquet(f"{small}/bag_messages.parquet").select(F.col("bag_file_name").alias("file_name")).distinct()
+    known = listing.join(loaded, "file_name", "left_semi").select(listing.columns).orderBy("path").limit(2).collect()
+    wh, checkpoint, seen = new_work_dir(spark, "test-listing"), str(tmp_path / "checkpoint"), []
+    load = incremental.load_recordings
+    incremental.load_recordings = lambda s, r, w, names, sizes: seen.append({x[0] for x in names.collect()}) or load(s, r, w, names, sizes)
+    try:
+        for n in (1, 2):
+            spark.createDataFrame(known[:n], listing.schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "listing"))
+            incremental.run_incremental(spark, small, incremental.listing_stream(spark, str(tmp_path / "listing")), wh, checkpoint)
+    finally:
+        incremental.load_recordings = load
+    assert seen == [{known[0].file_name}, {known[1].file_name}]
+
+
+def test_a_missing_table_is_told_from_a_failed_read(spark, tmp_path):
+    assert not jobs.table_exists(spark, str(tmp_path / "none"))
+    (tmp_path / "bad.parquet").write_text("made up, not a table")
+    with pytest.raises(Exception):
+        jobs.table_exists(spark, str(tmp_path / "bad.parquet"))
