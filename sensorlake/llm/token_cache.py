@@ -9,12 +9,22 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from unicodedata import is_normalized
 
 _MAX_WORDS = 300_000
-_BEFORE_SPACED_WORD = re.compile(r"(?= [A-Za-z0-9])")
+# None of these characters is white space.
+_BEFORE_SPACED_WORD = re.compile(r"(?= [!-~\u00a1-\u167f])")
 _ENDS_IN_MARKS = re.compile(r"^(.*[A-Za-z0-9])([.,;:!?]+)$", re.ASCII | re.DOTALL)
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers spell bytes: visible Latin-1 characters as they are, the rest as letters from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in visible)
+    return {b: chr(0x100 + n) for n, b in enumerate(others)}
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, equal to encoding each text whole.
 
@@ -33,6 +43,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.n_ids = self.tokenizer.get_vocab_size()
         self.drops_space = self._ids(["a b"]) == self._ids(["A  b"])
+        self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -44,8 +55,6 @@ class WordEncoder:
         return cls._of[path]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        from array import array
-
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
@@ -57,8 +66,21 @@ class WordEncoder:
             low = w.lower() if self.drops_space and w.isascii() else w
             marks = _ENDS_IN_MARKS.match(low)
             parts[w] = marks.groups() if marks else (low,)
-        new = [p for p in {p for ps in parts.values() for p in ps} if p not in known]
-        known.update(zip(new, self._ids(new)))
+        new = {p for ps in parts.values() for p in ps}.difference(known)
+        # A word of letters alone is one unit to the tokenizer and can go straight to its merges.
+        plain = self.drops_space
+        tokenize, letters, other = self.tokenizer.model.tokenize, self.letters, []
+        for p in new:
+            word = p if plain or p[:1] != " " else p[1:]
+            if not word.isalpha():
+                other.append(p)
+            elif p.isascii():
+                known[p] = array("I", [t.id for t in tokenize(p if plain else p.replace(" ", letters[32]))]).tobytes()
+            elif plain and (p != p.lower() or not is_normalized("NFC", p)):
+                other.append(p)
+            else:
+                known[p] = array("I", [t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))]).tobytes()
+        known.update(zip(other, self._ids(other)))
         for w, ps in parts.items():
             if w not in known:
                 known[w] = b"".join([known[p] for p in ps])
