@@ -1,12 +1,13 @@
-"""Token ids of whole texts with a fast path for words met before.
+"""Token ids of whole texts, the same as the tokenizer gives but faster.
 
-The tokenizers used here never merge across the start of a word, so the ids
-of a text are the ids of its words in a row.  Each worker process keeps the ids
-of recent words; new ones go to the tokenizer in one batch.
+Byte-level vocabularies encode Latin texts whole, by merge ranks.  All other texts go word by word: the tokenizers
+used here never merge across the start of a word, so the ids of a text are the ids of its words in a
+row.  Each worker process keeps the ids of recent words; new ones go to the tokenizer in one batch.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -15,7 +16,13 @@ from unicodedata import is_normalized
 _MAX_WORDS = 300_000
 # None of these characters is white space.
 _BEFORE_SPACED_WORD = re.compile(r"(?= [!-~\u00a1-\u167f])")
-_ENDS_IN_MARKS = re.compile(r"^(.*[A-Za-z0-9])([.,;:!?]+)$", re.ASCII | re.DOTALL)
+# Up to here, letters, digits and white space are the same in every Unicode version that a split pattern may follow.
+_NOT_LATIN = re.compile("[^\0-\u024f]")
+# Splitting a run of over a million spaces by pattern overflows the stack; longer texts go word by word.
+_LONGEST_WHOLE = 300_000
+# How byte-level vocabularies split a text into words.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_ENDS_IN_MARKS = re.compile(r"^(.*[A-Za-z0-9])([.,;:!?]+)\Z", re.ASCII | re.DOTALL)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -25,6 +32,24 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(0x100 + n) for n, b in enumerate(others)}
 
 
+def _whole_text_encoder(path: str, letters: dict[int, str]):
+    """Encodes whole texts by ranks, or None unless the file is a plain byte-level one whose ids are in merge order."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    split, ids = spec["pre_tokenizer"] or {}, spec["model"]["vocab"]
+    if spec["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+        return None
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    if merged != sorted(merged):
+        return None
+    special = {t["content"] for t in spec["added_tokens"]}
+    byte_of = {letters.get(b, chr(b)): b for b in range(256)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in ids.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, equal to encoding each text whole.
 
@@ -44,6 +69,7 @@ class WordEncoder:
         self.n_ids = self.tokenizer.get_vocab_size()
         self.drops_space = self._ids(["a b"]) == self._ids(["A  b"])
         self.letters = _byte_letters()
+        self.whole = _whole_text_encoder(path, self.letters)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -87,6 +113,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; NULL counts as empty."""
+        if self.whole is None:
+            return self._by_words(texts)
+        wide = [bool(t and (len(t) > _LONGEST_WHOLE or _NOT_LATIN.search(t))) for t in texts]
+        others = iter(self._by_words([t for t, w in zip(texts, wide) if w]))
+        return [next(others) if w else array("I", self.whole(t or "")).tobytes() for t, w in zip(texts, wide)]
+
+    def _by_words(self, texts: list[str | None]) -> list[bytes]:
         out = []
         for i in range(0, len(texts), 32):
             split = [(t or "").replace("\n", " ").split(" ") if self.drops_space else _BEFORE_SPACED_WORD.split(t or "") for t in texts[i:i + 32]]

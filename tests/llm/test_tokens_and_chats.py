@@ -43,6 +43,14 @@ def test_word_cache_changes_no_id(name, texts):
     assert WordEncoder(tokenizer_file(name)).encode(texts) == [as_bytes(x) for x in ids_of(name, texts)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_mixed_characters_and_long_runs_change_no_id(name):
+    some = random.Random(3)  # The texts are made up for the test.
+    texts = ["".join(some.choices(" \n\t\x0b\x1c\x85\xa0ab'sS1\u00b2\u00bd\u00aa.\u00e9<|endoftext|>\u024f\u0149\u4e2d", k=some.randrange(60))) for _ in range(5000)]
+    texts += [" " * 3_000_000 + "x", "^" * 200_000, None]
+    assert WordEncoder(tokenizer_file(name)).encode(texts) == [as_bytes(x) for x in ids_of(name, texts)]
+
+
 def test_packing_plan_places_every_piece_once():
     rng = random.Random(3)
     for capacity in (7, 30, 2048):
