@@ -15,6 +15,7 @@ from sensorlake.functions.times import publish_time
 from sensorlake.operators import quality as Q
 from sensorlake.operators.keys import assign_row_ids, new_keys
 from sensorlake.plans.conformed import recordings, stations
+from sensorlake.plans.jobs import table_exists
 from sensorlake.session import new_work_dir
 from sensorlake.sinks.tables import append_partitioned
 from sensorlake.sources import csv_text as T
@@ -259,7 +260,9 @@ def load_csv_to_table(spark: SparkSession, root: str, work: str | None = None) -
                                               F.count(F.lit(1)).alias("_n"))
         good_rows = flagged.join(verdict.where(F.col("_bad") == 0).select("path"), "path", "left_semi")
         target = f"{work}/tables/{spec.table}"
-        rows = assign_row_ids(good_rows.drop("id", "_bad"), "path", "line_no")
+        # Ids continue after the rows the table already holds.
+        last = spark.read.parquet(target).agg(F.max("id")).first()[0] if table_exists(spark, target) else None
+        rows = assign_row_ids(good_rows.drop("id", "_bad"), "path", "line_no", start=last or 0)
         append_partitioned(rows.select(*[c for c, _ in cols]), target)
         reports.append(verdict.withColumn("target_table", F.lit(spec.table)))
     out = files.select("path").join(_union_all(reports), "path", "left")
