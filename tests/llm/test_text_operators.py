@@ -64,6 +64,33 @@ def test_a_changed_notice_is_found_and_other_prose_is_not(spark):
     assert got == {1: ("mit", 0), 2: ("", 0), 3: ("", 0)}
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; {}version {} of the License, or"
+    attribution = "This work is licensed under a Creative Commons Attribution"
+    permission = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+                  "files (the \"Software\"), to deal {} the Software without restriction")
+    compliance = "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.{}"
+    want = {
+        "GNU General Public License version 2": "gpl-2", "GNU General Public License version 3": "gpl-3", "GNU General Public License version 1": "",
+        "the General Public License, version 2": "gpl-2",
+        "GNU General Public License version 2 or the GNU Lesser General Public License version 3": "gpl-2,lgpl",
+        "GNU Lesser General Public License version 3": "lgpl", "GNU Affero General Public License version 3": "agpl",
+        "GNU Library General Public License version 2": "lgpl",
+        "GNU General Public License as published by the Free Software Foundation; either version 3": "gpl-3",
+        header.format("", "either ", 2): "gpl-2", header.format("", "", 2): "gpl-2", header.format("", "either ", 3): "gpl-3",
+        header.format("Lesser ", "either ", 3): "lgpl", header.format("Affero ", "either ", 3): "agpl",
+        "Mozilla Public License Version 2.0": "mpl-2", "Mozilla Public License Version 1.1": "", "Eclipse Public License Version 2.0": "",
+        f"{attribution}-NonCommercial 4.0": "cc-by-nc", f"{attribution}-Non-Commercial 4.0": "cc-by-nc",
+        f"{attribution}-NoDerivs-NonCommercial 1.0": "cc-by-nc", f"{attribution} 4.0": "", f"{attribution}-ShareAlike 4.0": "", f"{attribution}-NoDerivs 4.0": "",
+        permission.format("in"): "mit", permission.format("with"): "",
+        compliance.format("apache.org/licenses/LICENSE-2.0"): "apache-2", compliance.format("osedu.org/licenses/LICENSE-2.0"): "",
+        "This is free and unencumbered software released into the public domain": "unlicense",
+        "This is free and open software released into the public domain": "",
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert {list(want)[r.doc_id]: r.labels for r in found} == want
+
+
 def quality_of(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     places = defaultdict(list)
