@@ -55,22 +55,42 @@ class TextModel:
         return np.maximum(p / p.sum(), 1e-9)
 
 
-def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 300, max_bytes: int = 20_000) -> TextModel:
-    """Fit on at most ``rows_per_language`` texts of each language, none over ``max_bytes`` long, chosen by hash.
-
-    Texts without label and texts under 200 bytes are not used.  With nothing to fit on, the model knows no language.
+def _joined(texts: list[str], least_bytes: int) -> list[str]:
+    """The texts in their order, short ones joined until they are ``least_bytes`` long."""
+    out: list[str] = []
+    for t in texts:
+        if out and len(out[-1].encode("utf-8", "replace")) < least_bytes:
+            out[-1] += f" {t}"
+        else:
+            out.append(t)
+    return out
+
+
+def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 300, max_bytes: int = 20_000,
+                   least_bytes: int = 200) -> TextModel:
+    """Fit on at most ``rows_per_language`` texts of each language, chosen by hash.
+
+    Texts of ``least_bytes`` to ``max_bytes`` come first.  A language with too few of them is also learned from the middle of longer
+    texts, at most ``max_bytes`` characters each, and then from shorter texts, so every language with a labelled text is known.
+    Texts without label and blank texts are not used.  With nothing to fit on, the model knows no language.
     """
     import numpy as np
 
-    usable = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).filter(
-        F.col("language").isNotNull() & (F.octet_length("text") <= max_bytes) & (F.octet_length("text") >= 200))
-    nth = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text"), "text"))
-    sample = usable.withColumn("nth", nth).filter(F.col("nth") <= rows_per_language).select("language", "text").toPandas()
+    size = F.octet_length("text")
+    middle = F.substring("text", F.greatest((F.length("text") / 2).cast("int") - max_bytes // 2, F.lit(1)), F.lit(max_bytes))
+    usable = (
+        labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).filter(F.col("language").isNotNull() & (F.trim("text") != ""))
+        .select("language", F.when(size > max_bytes, middle).otherwise(F.col("text")).alias("text"),
+                F.when(size > max_bytes, 1).when(size < least_bytes, 2).otherwise(0).alias("choice"))
+    )
+    nth = F.row_number().over(Window.partitionBy("language").orderBy("choice", F.xxhash64("text"), "text"))
+    sample = usable.withColumn("nth", nth).filter(F.col("nth") <= rows_per_language).select("language", "nth", "text").toPandas()
     languages = sorted(sample["language"].unique())
     if not languages:
         return TextModel([], np.zeros((BUCKETS, 0), dtype=np.float32), 0.0)
-    grams = [_trigrams(t) for t in sample["text"]]
-    of = np.array([languages.index(x) for x in sample["language"]])
+    texts = [(k, t) for k, x in enumerate(languages) for t in _joined(list(sample[sample["language"] == x].sort_values("nth")["text"]), least_bytes)]
+    grams = [_trigrams(t) for _, t in texts]
+    of = np.array([k for k, _ in texts])
 
     def fitted(rows):
         counts = np.full((BUCKETS, len(languages)), 0.2)

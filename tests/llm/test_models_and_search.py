@@ -63,6 +63,17 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert sum(found[i] == true[i] for i in true) >= 0.95 * len(true)
 
 
+def test_a_language_of_only_short_or_only_long_documents_is_kept(spark, data_dir):
+    lang, text = F.col("lang"), F.col("text")
+    long = F.repeat(text, (20_000 / F.length("text")).cast("int") + 1)
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").filter("length(text) > 300").withColumn(
+        "text", F.when(lang == "fr", F.substring("text", 100, 150)).when(lang == "de", long).otherwise(text))
+    count = lambda df: {r.lang: r["count"] for r in df.groupBy("lang").count().collect()}
+    had, kept = count(docs), count(language_id.keep_known_languages(docs))
+    assert {"de", "fr"} <= had.keys()
+    assert all(kept.get(x, 0) >= 0.95 * n for x, n in had.items())
+
+
 def test_evidence_decides_where_the_text_says_little(spark):
     import numpy as np
     table = np.log(np.full((language_id.BUCKETS, 2), 1 / language_id.BUCKETS)).astype("float32")
