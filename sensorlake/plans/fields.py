@@ -14,6 +14,9 @@ assembled from them:
 * ``tag_recording``: each message tagged with its recording's surrogate id.
 * ``publish_time``, ``gps_time``, ``record_time``: the three time columns.
 
+``project_fields``, ``rename_columns`` and ``align_columns`` take every
+registered message kind into one frame, or only the kind they are given.
+
 Each reads whole input tables; the only shuffle is the one-row-per-message
 deduplication (hash-partitioned on recording and position, so one long
 recording spreads over many tasks), plus a join to the small recordings
@@ -22,6 +25,9 @@ dimension where an id is attached.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +39,6 @@ from sensorlake.plans.conformed import RECORDINGS_SQL, conformed, conformed_sql,
 from sensorlake.sources.tables import MESSAGE_KEY, distinct_messages, read_table
 from sensorlake.specs import KINDS, specs_of_kind
 
-# Message kinds whose fields the projection and renaming jobs show by default.
-PROJECT_KIND = "gga"
-RENAME_KIND = "encoder"
-ALIGN_KIND = "trigger"
-
 
 def message_structs(df: DataFrame) -> list[str]:
     """The per-kind field structs of the message table, in schema order."""
@@ -76,12 +77,22 @@ def recorded_fields(kind: str) -> list[str]:
     return names + (["BaseStationID"] if spec.station else [])
 
 
-def project_fields(spark: SparkSession, root: str, kind: str = PROJECT_KIND) -> DataFrame:
-    """Distinct messages of one kind's topics: envelope, stamp, and the table's fields by recorded name.
+def _every_kind(step: Callable[[str], DataFrame]) -> DataFrame:
+    """The frames ``step`` gives for each registered kind as one, with ``kind`` last; columns a kind lacks are NULL on its rows."""
+    frames = [step(k).withColumn("kind", F.lit(k)) for k in KINDS]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return rows.select(*[c for c in rows.columns if c != "kind"], "kind")
+
+
+def project_fields(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    """Distinct messages of the registered topics: envelope, stamp, and their table's fields by recorded name.
 
     A field missing from the message's recorded ``field_names`` is NULL, as
-    is the stamp of a message without a header.
+    is the stamp of a message without a header.  With ``kind``, only that
+    kind's messages and fields, without the ``kind`` column.
     """
+    if kind is None:
+        return _every_kind(lambda k: project_fields(spark, root, k))
     specs = specs_of_kind(kind)
     struct = specs[0].struct
     bm = read_table(spark, root, "bag_messages").where(F.col("topic").isin([s.topic for s in specs]))
@@ -91,8 +102,10 @@ def project_fields(spark: SparkSession, root: str, kind: str = PROJECT_KIND) ->
     return distinct_messages(rows, *rows.columns)
 
 
-def rename_columns(spark: SparkSession, root: str, kind: str = RENAME_KIND) -> DataFrame:
-    """The projected fields of one kind renamed from recorded field names to table column names."""
+def rename_columns(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    """The projected fields of every kind, or one, renamed from recorded field names to table column names."""
+    if kind is None:
+        return _every_kind(lambda k: rename_columns(spark, root, k))
     spec = specs_of_kind(kind)[0]
     mapping = {f.source: f.column for f in spec.fields}
     if spec.station:
@@ -100,13 +113,17 @@ def rename_columns(spark: SparkSession, root: str, kind: str = RENAME_KIND) -> D
     return project_fields(spark, root, kind).withColumnsRenamed(mapping)
 
 
-def align_columns(spark: SparkSession, root: str, kind: str = ALIGN_KIND) -> DataFrame:
-    """Conformed rows of one kind checked against the stored table's columns and put in table order.
+def align_columns(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    """Conformed rows of every kind, or one, checked against the stored table's columns and put in table order.
 
+    Tables order the columns they share differently, so only the frame of a
+    single ``kind`` has exactly its table's order.
     ``msg_index`` (and for GPS kinds the ``antenna`` that picks the table)
     passes through; the generated ``id`` is not part of an insert.  A frame
     with a missing or unknown column raises before any data is read.
     """
+    if kind is None:
+        return _every_kind(lambda k: align_columns(spark, root, k))
     spec = specs_of_kind(kind)[0]
     rows = conformed(spark, root, kind).drop("bag_file_name")
     return flatten.align_columns(rows, [c for c in spec.stored_columns if c != "id"], ("msg_index", "antenna"))
@@ -189,15 +206,25 @@ def _projected_sql(kind: str, rename: bool) -> str:
     return _dedup_sql("bag_messages", cols, f"topic IN ({_kind_topics_sql(kind)})")
 
 
-# Projected GGA fields by recorded name, NULL where the message did not record the field.
-PROJECTED_GGA_FIELDS_SQL = _projected_sql(PROJECT_KIND, rename=False)
+def _aligned_sql(kind: str) -> str:
+    antenna = "antenna, " if specs_of_kind(kind)[0].antenna else ""
+    return f"""SELECT msg_index, {antenna}{", ".join(c for c in specs_of_kind(kind)[0].stored_columns if c != "id")}
+FROM ({conformed_sql(kind)}) t"""
+
+
+def _every_kind_sql(sql: Callable[[str], str]) -> str:
+    rows = "\nUNION ALL BY NAME\n".join(f"SELECT *, '{k}' AS kind FROM ({sql(k)}) of_kind" for k in KINDS)
+    return f"SELECT * EXCLUDE (kind), kind FROM ({rows}) every_kind"
+
+
+# Projected fields of every kind by recorded name, NULL where the message did not record the field.
+PROJECTED_FIELDS_SQL = _every_kind_sql(lambda k: _projected_sql(k, rename=False))
 
-# Projected encoder fields under their table column names.
-RENAMED_ENCODER_FIELDS_SQL = _projected_sql(RENAME_KIND, rename=True)
+# The same fields under their table column names.
+RENAMED_FIELDS_SQL = _every_kind_sql(lambda k: _projected_sql(k, rename=True))
 
-# Conformed trigger rows in stored-table column order.
-ALIGNED_TRIGGER_SQL = f"""SELECT msg_index, {", ".join(c for c in specs_of_kind(ALIGN_KIND)[0].stored_columns if c != "id")}
-FROM ({conformed_sql(ALIGN_KIND)}) t"""
+# Conformed rows of every kind with their stored table's columns.
+ALIGNED_ROWS_SQL = _every_kind_sql(_aligned_sql)
 
 # Every distinct message with its recording id.
 TAGGED_MESSAGES_SQL = f"""SELECT e.bag_file_name, e.msg_index, e.topic, r.bag_files_id

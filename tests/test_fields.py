@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators.flatten import align_columns, leaf_paths, record_time_text
 from sensorlake.plans import fields, jobs
 from sensorlake.session import new_work_dir
-from sensorlake.specs import KINDS
+from sensorlake.specs import KINDS, specs_of_kind
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +101,15 @@ def test_rename_uses_table_columns(spark, small):
     assert "encoder_mode" in cols and "mode" not in cols
 
 
+@pytest.mark.parametrize("step", [fields.project_fields, fields.rename_columns, fields.align_columns])
+def test_field_steps_take_every_registered_message(spark, small, step):
+    messages = spark.read.parquet(f"{small}/bag_messages.parquet").select("bag_file_name", "msg_index", "topic").distinct()
+    want = {k: messages.where(F.col("topic").isin([s.topic for s in specs_of_kind(k)])).count() for k in KINDS}
+    assert all(want.values())
+    assert {r.kind: r["count"] for r in step(spark, small).groupBy("kind").count().collect()} == want
+    assert step(spark, small, "vtg").count() == want["vtg"]
+
+
 def test_record_time_text_keeps_nine_decimals(spark):
     df = spark.createDataFrame([(1714521600120745457,), (5,), (1000000000,)], "record_time_ns bigint")
     got = [r[0] for r in df.select(record_time_text().cast("string")).collect()]

@@ -83,9 +83,9 @@ def test_quality_and_catalog_match_reference_sql(spark, sf001, duck, query, sql)
 
 
 FIELD_CASES = [
-    (fields.project_fields, fields.PROJECTED_GGA_FIELDS_SQL),
-    (fields.rename_columns, fields.RENAMED_ENCODER_FIELDS_SQL),
-    (fields.align_columns, fields.ALIGNED_TRIGGER_SQL),
+    (fields.project_fields, fields.PROJECTED_FIELDS_SQL),
+    (fields.rename_columns, fields.RENAMED_FIELDS_SQL),
+    (fields.align_columns, fields.ALIGNED_ROWS_SQL),
     (fields.tag_recording, fields.TAGGED_MESSAGES_SQL),
     (fields.publish_time, fields.PUBLISH_TIMES_SQL),
     (fields.gps_time, fields.GPS_TIMES_SQL),
