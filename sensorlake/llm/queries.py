@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import language_id, license_scan, packing, piece_lattice, quality_rules, sharding, simhash, token_files, vector_search
+from sensorlake.llm import (
+    language_id,
+    license_scan,
+    packing,
+    piece_lattice,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    source_divergence,
+    token_files,
+    vector_search,
+)
 from sensorlake.session import new_work_dir
 
 
@@ -69,3 +81,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def source_terms(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms stand out."""
+    return source_divergence.source_divergence(_documents(spark, root))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets and credentials in every document."""
+    return secret_scan.secret_digest(secret_scan.scan_secrets(_documents(spark, root)))
