@@ -33,9 +33,9 @@ def point_wkt(point) -> Column:
 
 
 def haversine_m(lat1, lon1, lat2, lon2) -> Column:
-    """Great-circle distance in metres on a sphere of radius ``EARTH_RADIUS_M``."""
+    """Great-circle distance in metres on a sphere of radius ``EARTH_RADIUS_M``; NULL if a coordinate is."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.when(a > 1.0, F.lit(1.0)).otherwise(F.sqrt(a)))

@@ -52,16 +52,20 @@ def index_lidar_packets(payloads: DataFrame, recordings: DataFrame, equipment: D
                       record_time_seconds("record_time_ns").alias("ros_record_time"))
 
 
-def index_camera_frames(payloads: DataFrame, recordings: DataFrame) -> DataFrame:
-    """One row per camera topic and MD5 file name, from the earliest message with those bytes."""
+def first_camera_frames(payloads: DataFrame) -> DataFrame:
+    """The earliest message per camera topic and MD5 file name, with size and stamp."""
     rows = payloads.where(is_camera_recording("bag_file_name") & F.col("topic").contains("/image")
                           & F.col("data").isNotNull()).select(
         "bag_file_name", "msg_index", "topic", "record_time_ns",
         F.col("header.stamp.secs").alias("seconds"), F.col("header.stamp.nsecs").alias("nanoseconds"),
         F.md5(F.col("data")).alias("file_name"), F.octet_length("data").cast("bigint").alias("image_size"))
     rows = rows.dropDuplicates(["bag_file_name", "msg_index"])
-    kept = _keep_first(rows, ["topic", "file_name"], ["image_size", "seconds", "nanoseconds"])
-    out = kept.join(recordings, "bag_file_name", "left")
+    return _keep_first(rows, ["topic", "file_name"], ["image_size", "seconds", "nanoseconds"])
+
+
+def index_camera_frames(payloads: DataFrame, recordings: DataFrame) -> DataFrame:
+    """One row per camera topic and MD5 file name, from the earliest message with those bytes."""
+    out = first_camera_frames(payloads).join(recordings, "bag_file_name", "left")
     return out.select("topic", "file_name", "bag_files_id", "bag_file_name", "msg_index", "image_size",
                       "seconds", "nanoseconds", publish_time("seconds", "nanoseconds").alias("time"),
                       record_time_seconds("record_time_ns").alias("record_time"))

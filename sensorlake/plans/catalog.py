@@ -24,6 +24,8 @@ SCAN_TOPIC = "/sick_lms_5xx/scan"
 
 # Scans take the latest front fix at most this many nanoseconds older (0.2 s).
 POSE_TOLERANCE_NS = 200_000_000
+# Images take the latest front fix of their trip at most this many nanoseconds older (1 s).
+IMAGE_TOLERANCE_NS = 1_000_000_000
 # Fixes within this many metres of a base station are reported by the spatial lookup.
 STATION_RADIUS_M = 200.0
 
@@ -160,6 +162,29 @@ def attach_pose(spark: SparkSession, root: str, tolerance_ns: int = POSE_TOLERAN
                         "latitude", "longitude", "altitude")
 
 
+def georeference_images(spark: SparkSession, root: str, tolerance_ns: int = IMAGE_TOLERANCE_NS) -> DataFrame:
+    """Where the van was when each indexed camera image was taken.
+
+    Camera recordings hold no fixes, so an image takes the latest front-antenna fix of any recording of its trip,
+    if one lies within the tolerance.  An image without a trip or a fix keeps its row.
+    """
+    pairs = trip_recordings(read_table(spark, root, "trips"))
+    first_trip = pairs.groupBy("bag_file_name").agg(F.min("trip_id").alias("trip_id"))
+    payloads = read_table(spark, root, "payload_messages")
+    images = P.first_camera_frames(payloads).select("topic", "file_name", "bag_file_name", "msg_index", "record_time_ns")
+    fixes = distinct_messages(read_table(spark, root, "bag_messages").where(F.col("topic") == FRONT_GGA).select(
+        "bag_file_name", "msg_index", "record_time_ns", F.col("gga.Latitude").alias("latitude"),
+        F.col("gga.Longitude").alias("longitude"), F.col("gga.Altitude").alias("altitude")),
+        "record_time_ns", "latitude", "longitude", "altitude")
+    fixes = fixes.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                        & ~F.isnan("latitude") & ~F.isnan("longitude"))
+    fixes = fixes.join(pairs, "bag_file_name").withColumn("fix", F.struct("bag_file_name", "msg_index")).drop("bag_file_name", "msg_index")
+    placed = asof_latest(images.join(first_trip, "bag_file_name", "left"), fixes, "trip_id", "record_time_ns", "fix", tolerance_ns,
+                         ["latitude", "longitude", "altitude"])
+    return placed.select("topic", "file_name", "bag_file_name", "msg_index", "trip_id", F.col("match_fix.bag_file_name").alias("fix_bag_file_name"),
+                         F.col("match_fix.msg_index").alias("fix_msg_index"), "latitude", "longitude", "altitude")
+
+
 def spatial_lookup(spark: SparkSession, root: str, radius_m: float = STATION_RADIUS_M) -> DataFrame:
     """GGA fixes within ``radius_m`` of each base station, with the distance."""
     bm = read_table(spark, root, "bag_messages").where(F.col("topic").isin(GGA_TOPICS))
@@ -275,6 +300,21 @@ SELECT k.topic, k.file_name, rec.bag_files_id, k.bag_file_name, k.msg_index, k.i
   CAST(k.record_time_ns AS DOUBLE) / CAST(1e9 AS DOUBLE) AS record_time
 FROM k LEFT JOIN ({_REC_SQL}) rec USING (bag_file_name)"""
 
+# Each image with the latest fix of its trip, compared pair by pair.
+IMAGE_POSITIONS_SQL = f"""WITH img AS ({CAMERA_INDEX_SQL}),
+p AS (SELECT DISTINCT trip_id, bag_file_name FROM (SELECT trip_id, unnest(bag_file_names) AS bag_file_name FROM trips) b),
+t AS (SELECT bag_file_name, min(trip_id) AS trip_id FROM p GROUP BY bag_file_name),
+i AS (SELECT img.topic, img.file_name, img.bag_file_name, img.msg_index, t.trip_id, max(m.record_time_ns) AS ns FROM img
+  JOIN payload_messages m ON m.bag_file_name = img.bag_file_name AND m.msg_index = img.msg_index
+  LEFT JOIN t ON t.bag_file_name = img.bag_file_name GROUP BY ALL),
+f AS (SELECT DISTINCT p.trip_id, b.bag_file_name AS bag, b.msg_index AS idx, b.record_time_ns AS t, b.gga.Latitude AS la, b.gga.Longitude AS lo,
+  b.gga.Altitude AS al FROM bag_messages b JOIN p ON p.bag_file_name = b.bag_file_name WHERE b.topic = '{FRONT_GGA}'
+  AND b.gga.Latitude IS NOT NULL AND b.gga.Longitude IS NOT NULL AND NOT isnan(b.gga.Latitude) AND NOT isnan(b.gga.Longitude))
+SELECT i.topic, i.file_name, i.bag_file_name, i.msg_index, i.trip_id, f.bag AS fix_bag_file_name, f.idx AS fix_msg_index,
+  f.la AS latitude, f.lo AS longitude, f.al AS altitude
+FROM i LEFT JOIN f ON f.trip_id = i.trip_id AND f.t <= i.ns AND f.t >= i.ns - {IMAGE_TOLERANCE_NS}
+QUALIFY row_number() OVER (PARTITION BY i.topic, i.file_name ORDER BY f.t DESC NULLS LAST, f.bag DESC, f.idx DESC) = 1"""
+
 SENSOR_CONTEXT_SQL = f"""WITH m AS (
   SELECT * FROM (SELECT bag_file_name, msg_index, topic, record_time_ns,
     CASE WHEN topic IN ({", ".join(f"'{t}'" for t in GGA_TOPICS)})

@@ -20,7 +20,7 @@ from sensorlake.operators.keys import (
     stations_dimension,
 )
 from sensorlake.session import new_work_dir
-from sensorlake.sinks.tables import append_partitioned, read_where
+from sensorlake.sinks.tables import append_partitioned
 from sensorlake.sources.tables import read_table, recording_names
 from sensorlake.specs import CustomTopicSpec, specs_of_kind
 
@@ -134,20 +134,14 @@ def recording_front_fixes(spark: SparkSession, root: str, recording: str = DEFAU
 
 
 def read_table_where(spark: SparkSession, root: str, recording: str = DEFAULT_RECORDING) -> DataFrame:
-    """Rows of the stored encoder table whose ``bag_files_id`` is the recording's id.
+    """All columns of one recording's rows of the encoder table.
 
-    The table is written partitioned by ``bag_files_id``, so the equality
-    filter prunes to one partition.
+    The recording's id is looked up first; its name then filters the message scan, so
+    the messages of other recordings are skipped.  On a loaded warehouse the same rows are one partition (``read_where``).
     """
-    recs = recordings(spark, root).cache()
-    rec_id = lookup_recording_id(recs, recording)
-    enc = C.conform_kind(read_table(spark, root, "bag_messages"), "encoder", recs)
-    path = new_work_dir(spark, "encoder")
-    append_partitioned(enc, path)
-    recs.unpersist()
-    out = read_where(spark, path, "bag_files_id", rec_id)
-    return out.select("bag_file_name", "msg_index", "bag_files_id", "encoder_mode", "c1", "c2", "c3", "c4",
-                      "p1", "e1", "ros_seconds", "ros_nanoseconds", "ros_publish_time", "ros_record_time")
+    recs = recordings(spark, root).where(F.col("bag_file_name") == F.lit(recording))
+    mine = read_table(spark, root, "bag_messages").where(F.col("bag_file_name") == F.lit(recording))
+    return C.conform_kind(mine, "encoder", recs)
 
 
 # Recording names looked up by the lookup job: an existing one, a case variant and an unknown one.
@@ -258,10 +252,8 @@ SINGLE_GGA_TABLE_SQL = f"""SELECT * RENAME (antenna AS gps_gga_postion) FROM ({C
 FRONT_FIXES_SQL = f"""SELECT * EXCLUDE (bag_file_name, antenna) FROM ({CONFORMED_GGA_SQL}) g
 WHERE antenna = 'front' AND bag_file_name = '{DEFAULT_RECORDING}'"""
 
-# Encoder rows of the default recording, without the error flags.
-ENCODER_OF_RECORDING_SQL = f"""SELECT bag_file_name, msg_index, bag_files_id, encoder_mode, c1, c2, c3, c4, p1, e1,
-  ros_seconds, ros_nanoseconds, ros_publish_time, ros_record_time
-FROM ({CONFORMED_ENCODER_SQL}) e WHERE bag_file_name = '{DEFAULT_RECORDING}'"""
+# Encoder rows of the default recording.
+ENCODER_OF_RECORDING_SQL = f"""SELECT * FROM ({CONFORMED_ENCODER_SQL}) e WHERE bag_file_name = '{DEFAULT_RECORDING}'"""
 
 # Recording ids of three looked-up names (exact match).
 RECORDING_ID_LOOKUP_SQL = f"""SELECT v.value, rec.bag_files_id AS id FROM (VALUES

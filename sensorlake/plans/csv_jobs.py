@@ -7,20 +7,32 @@ Registered columns bind by header name, never position, except in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.names import strip_quotes
-from sensorlake.functions.times import publish_time
+from sensorlake.functions.names import export_path, strip_quotes
+from sensorlake.functions.times import gps_time, publish_time, record_time_seconds
 from sensorlake.operators import quality as Q
 from sensorlake.operators.keys import assign_row_ids, new_keys
 from sensorlake.plans.conformed import recordings, stations
-from sensorlake.plans.jobs import table_exists
+from sensorlake.plans.jobs import (
+    ingest_bags,
+    log_loads,
+    publish_rows,
+    quarantined,
+    register_recordings,
+    register_stations,
+    store_rejected,
+    stored_lines,
+    table_exists,
+    table_of_topic,
+)
 from sensorlake.session import new_work_dir
-from sensorlake.sinks.tables import append_partitioned
+from sensorlake.sinks.csv_files import write_text_files
+from sensorlake.sinks.tables import append_partitioned, read_stored, staged
 from sensorlake.sources import csv_text as T
 from sensorlake.sources.tables import read_table
-from sensorlake.specs import BY_TABLE, REGISTERED, TopicSpec
+from sensorlake.specs import KINDS, REGISTERED, TopicSpec, specs_of_kind
 
 
 def dump_files(spark: SparkSession, root: str) -> DataFrame:
@@ -43,14 +55,12 @@ def registered_names(spark: SparkSession) -> DataFrame:
 
 
 def legacy_files(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy-layout dumps of registered topics with ``topic``, ``bag_file_name`` and ``complete``."""
+    """Legacy-layout dumps of registered topics with ``topic``, ``bag_file_name``, ``dialect`` and ``complete``."""
     files = dump_files(spark, root).where(F.col("layout") == "csv")
     files = files.withColumn("topic", F.replace(F.col("name"), F.lit("_slash_"), F.lit("/")))
     files = files.join(F.broadcast(registered_names(spark)), "topic")
-    hdr = T.headers(files.select("path", "content")).withColumnRenamed("header", "_h")
-    files = files.join(hdr, "path")
     return files.select("path", "content", "topic", F.concat(F.col("stem"), F.lit(".bag")).alias("bag_file_name"),
-                        (F.size(F.array_except("names", "_h")) == 0).alias("complete"))
+                        F.lit("legacy").alias("dialect"), (F.size(F.array_except("names", T.header_fields())) == 0).alias("complete"))
 
 
 def present_specs(files: DataFrame) -> list[TopicSpec]:
@@ -59,15 +69,10 @@ def present_specs(files: DataFrame) -> list[TopicSpec]:
     return [s for s in REGISTERED if s.topic in topics]
 
 
-def _lines_of(files: DataFrame, *keep: str) -> DataFrame:
-    lines = T.csv_lines(files.select("path", "content"))
-    return lines.join(files.select("path", *keep), "path")
-
-
 def read_topic_csv(spark: SparkSession, root: str) -> DataFrame:
     """Legacy dumps in long form: one row per data line and registered column, by header name."""
     files = legacy_files(spark, root).where("complete")
-    lines = _lines_of(files, "topic")
+    lines = T.csv_lines(files, "topic")
     cols = F.broadcast(registered_columns(spark))
     long = lines.join(cols, "topic")
     pos = F.array_position(F.col("header"), F.col("column_name"))
@@ -105,31 +110,40 @@ def cast_columns(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- conforming CSV lines ------------------------------------------------------------------
 
-def conform_lines(lines: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Conformed columns of one topic's legacy lines, plus ``rules`` naming unreadable values.
+# Names of the header stamp and record time in each raw layout.
+STAMP_FIELDS = {"legacy": ("secs", "nsecs", "rosbagTimestamp"), "flattened": ("header.stamp.secs", "header.stamp.nsecs", "Time")}
+
+
+def raw_fields(spec: TopicSpec, dialect: str) -> list[str]:
+    """Every field a raw dump of the topic must have in the given layout."""
+    return [*STAMP_FIELDS[dialect], *[f.source for f in spec.fields], *(["BaseStationID"] if spec.station else [])]
+
+
+def conform_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """Raw dump lines of one message kind, in either layout (``dialect``), as typed columns of its table, without ids.
 
-    Keeps ``path``, ``line_no`` and ``bag_file_name``; the station name stays
-    as ``base_station_name`` for the key lookup.
+    Keeps ``path``, ``line_no``, ``bag_file_name`` and ``topic``.  ``record_ns`` is the record time in nanoseconds,
+    ``cast_rules`` names the values that cannot be read, ``blank`` tells that every field is empty.
     """
-    cols, rules = [], []
-    for f in spec.fields:
-        text = T.as_null(T.field(f.source))
-        cols.append(T.read_typed(text, f.text_type).cast(f.dtype).alias(f.column))
-        rules.append((f"cast:{f.column}", ~T.readable(text, f.text_type)))
-    extra = []
+    spec = specs_of_kind(kind)[0]
+    keys = ["path", "line_no", "bag_file_name", "topic"]
+    secs, nsecs, record = zip(*STAMP_FIELDS.values())
+    legacy = F.col("dialect") == "legacy"
+    # Column, its field in the dump and how the text is read. Each text is taken from the line once.
+    columns = [(f.column, [f.source], lambda t, f=f: T.read_typed(t, f.text_type).cast(f.dtype)) for f in spec.fields]
     if spec.station:
-        extra.append(strip_quotes(T.as_null(T.field("BaseStationID"))).alias("base_station_name"))
-    times = []
-    for src, col in (("secs", "ros_seconds"), ("nsecs", "ros_nanoseconds"), ("rosbagTimestamp", "_record_ns")):
-        text = T.as_null(T.field(src))
-        times.append(T.read_integer(text, "bigint").alias(col))
-        rules.append((f"cast:{col.lstrip('_')}", ~T.readable(text, "bigint")))
-    out = lines.select("path", "line_no", "bag_file_name", *cols, *extra, *times,
-                       Q.broken_rules(rules).alias("_cast_rules"))
+        columns.append(("base_station_name", ["BaseStationID"], strip_quotes))
+    columns += [("ros_seconds", secs, lambda t: T.read_integer(t, "bigint")), ("ros_nanoseconds", nsecs, lambda t: T.read_integer(t, "bigint")),
+                ("record_ns", record, lambda t: F.when(legacy, T.read_integer(t, "bigint")).otherwise(T.read_seconds_as_ns(t)))]
+    texts = lines.select(*keys, "dialect", *[T.bound_text(*source).alias(f"_{column}") for column, source, _ in columns])
+    typed = texts.select("*", *[read(F.col(f"_{column}")).alias(column) for column, _, read in columns])
+    unread = [(f"cast:{column}", F.col(f"_{column}").isNotNull() & F.col(column).isNull()) for column, _, _ in columns]
+    blank = F.trim(F.concat_ws("", *[f"_{column}" for column, _, _ in columns])) == ""
+    out = typed.select(*keys, *[column for column, _, _ in columns], Q.broken_rules(unread).alias("cast_rules"), blank.alias("blank"))
     if spec.gps_time:
-        out = out.withColumn("gpstime", F.col("gpssecs") + F.col("gpsmicrosecs") / F.lit(1e6))
-    return (out.withColumn("ros_publish_time", publish_time("ros_seconds", "ros_nanoseconds"))
-            .withColumn("ros_record_time", F.col("_record_ns").cast("double") / F.lit(1e9)).drop("_record_ns"))
+        out = out.withColumn("gpstime", gps_time("gpssecs", "gpsmicrosecs"))
+    return out.withColumns({"ros_publish_time": publish_time("ros_seconds", "ros_nanoseconds"),
+                            "ros_record_time": record_time_seconds("record_ns")})
 
 
 def register_keys(spark: SparkSession, root: str, work: str, bag_names: DataFrame,
@@ -158,64 +172,81 @@ def attach_keys(rows: DataFrame, recs: DataFrame, sts: DataFrame) -> DataFrame:
     return out
 
 
-def ingest_csvs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Load legacy dumps of registered topics into the conformed tables; one report row per file.
+def ingest_csvs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load legacy dumps of registered topics into the tables that bag loads fill too; one report row per file.
 
     A file lacking a registered column fails as a whole; lines whose
     registered columns are all empty are dropped; a line with an unreadable
-    value or one breaking a not-null or length rule is rejected to the quarantine.
+    value or one breaking a not-null or length rule goes to the quarantine.  A file with at least
+    one loaded row replaces what the table holds of its recording; any other file changes no table.
+    Recordings and stations keep the ids the warehouse gave them.
     """
-    work = work or new_work_dir(spark, "ingest-csvs")
-    files = legacy_files(spark, root).cache()
-    lines = _lines_of(files.where("complete"), "topic", "bag_file_name")
-    specs = present_specs(files.where("complete"))
-    conformed = {}
-    for spec in specs:
-        nonempty = F.lit(False)
-        for n, _ in spec.csv_fields:
-            nonempty = nonempty | ~_empty(T.as_null(T.field(n)))
-        conformed[spec.table] = conform_lines(lines.where((F.col("topic") == spec.topic) & nonempty), spec)
-    gga = [df.select("base_station_name") for t, df in conformed.items() if BY_TABLE[t].station]
-    stations_seen = None
-    for g in gga:
-        stations_seen = g if stations_seen is None else stations_seen.unionByName(g)
-    recs, sts = register_keys(spark, root, work, files.select("bag_file_name"), stations_seen)
-    reports = []
-    for spec in specs:
-        keyed = attach_keys(conformed[spec.table], recs, sts)
-        rules = Q.not_null_rules(spec) + Q.length_rules(spec)
-        checked = keyed.withColumn("rules", F.array_sort(F.array_distinct(
-            F.concat("_cast_rules", Q.broken_rules(rules)))))
-        stored_cols = [c for c in spec.stored_columns if c != "id"]
-        staged = f"{work}/staged/{spec.table}"
-        checked.select("path", "line_no", *stored_cols, "rules").write.parquet(staged)
-        back = spark.read.parquet(staged)
-        valid = back.where(F.size("rules") == 0)
-        append_partitioned(assign_row_ids(valid.select(*stored_cols, "path", "line_no"), "path", "line_no")
-                           .select("id", *stored_cols), f"{work}/tables/{spec.table}")
-        reports.append(back.groupBy("path").agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.sum(F.when(F.size("rules") == 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded")))
-    out = files.select("path", "topic", "bag_file_name", "complete")
-    if reports:
-        counts = reports[0]
-        for r in reports[1:]:
-            counts = counts.unionByName(r)
-        out = out.join(counts, "path", "left")
-    else:
-        out = out.withColumn("rows_read", F.lit(None).cast("bigint")).withColumn("rows_loaded",
-                                                                               F.lit(None).cast("bigint"))
-    ok = F.col("complete")
-    result = out.select("path", "topic", "bag_file_name",
-                        F.when(ok, F.lit("loaded")).otherwise(F.lit("missing_column")).alias("status"),
-                        F.when(ok, F.coalesce("rows_read", F.lit(0))).otherwise(0).cast("bigint").alias("rows_read"),
-                        F.when(ok, F.coalesce("rows_loaded", F.lit(0))).otherwise(0).cast("bigint")
-                        .alias("rows_loaded"),
-                        F.when(ok, F.coalesce(F.col("rows_read") - F.col("rows_loaded"), F.lit(0))).otherwise(0)
-                        .cast("bigint").alias("rows_rejected"))
-    result.write.parquet(f"{work}/report")
-    files.unpersist()
-    return spark.read.parquet(f"{work}/report")
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    run = new_work_dir(spark, "ingest-csvs")
+    files = legacy_files(spark, root)
+    report_files = staged(files.drop("content"), f"{run}/files")
+    whole = report_files.where("complete")
+    lines = T.csv_lines(files.where("complete"), "topic", "dialect", "bag_file_name")
+    kinds = list(dict.fromkeys(s.kind for s in present_specs(whole)))
+    parsed = {}
+    for kind in kinds:
+        of_kind = lines.where(F.col("topic").isin([s.topic for s in specs_of_kind(kind)]))
+        parsed[kind] = staged(conform_lines(of_kind, kind).where(~F.col("blank")).drop("blank", "record_ns"), f"{run}/parsed/{kind}")
+    recs = register_recordings(spark, warehouse, whole.select("bag_file_name"), run)
+    seen = parsed["gga"].select("base_station_name") if "gga" in parsed else spark.createDataFrame([], "base_station_name string")
+    sts = register_stations(spark, warehouse, seen, run)
+
+    counts = spark.createDataFrame([], "path string, rows_read bigint, rows_loaded bigint")
+    checked = {}
+    for kind, rows in parsed.items():
+        specs = specs_of_kind(kind)
+        rules = F.concat("cast_rules", Q.broken_rules(Q.not_null_rules(specs[0]) + Q.length_rules(specs[0])))
+        table = F.create_map(*[F.lit(v) for s in specs for v in (s.topic, s.table)])[F.col("topic")]
+        checked[kind] = attach_keys(rows, recs, sts).withColumns({"table_name": table, "rules": F.array_sort(F.array_distinct(rules))})
+        counts = counts.unionByName(checked[kind].groupBy("path").agg(
+            F.count(F.lit(1)).alias("rows_read"), F.count_if(F.size("rules") == 0).alias("rows_loaded")))
+    counts = staged(counts, f"{run}/counts")
+    loaded = staged(_recording_tables(whole.join(counts.where("rows_loaded > 0"), "path"), recs), f"{run}/loaded")
+    for kind, rows in checked.items():
+        publish_rows(spark, warehouse, kind, rows.where(F.size("rules") == 0), loaded, "line_no")
+    rejected = [quarantined(rows, "csv", "line_no") for rows in checked.values()]
+    if rejected:
+        bad = counts.where("rows_loaded < rows_read")
+        store_rejected(spark, warehouse, "csv", rejected, _recording_tables(whole, recs), _recording_tables(whole.join(bad, "path"), recs))
+    log_loads(spark, warehouse, whole.join(counts.where("rows_loaded > 0"), "path").select(
+        "bag_file_name", table_of_topic("topic").alias("table_name"), F.lit("csv").alias("source")), run)
+
+    n_read, n_loaded = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows_read", "rows_loaded"))
+    return report_files.join(counts, "path", "left").select(
+        "path", "topic", "bag_file_name", F.when(F.col("complete"), "loaded").otherwise("missing_column").alias("status"),
+        n_read.alias("rows_read"), n_loaded.alias("rows_loaded"), (n_read - n_loaded).alias("rows_rejected"))
+
+
+def _recording_tables(files: DataFrame, recs: DataFrame) -> DataFrame:
+    """Distinct ``(table_name, bag_files_id)`` that files belong to."""
+    return files.join(recs, "bag_file_name").select(table_of_topic("topic").alias("table_name"), "bag_files_id").distinct()
+
+
+def load_bags_and_csvs(spark: SparkSession, root: str, warehouse: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Load listed recordings, then legacy dumps, into one warehouse and export every stored recording to CSV files.
+
+    Where a dump loads, its rows take the place of those that the bag gave for the same recording and table.
+    One row per recording and table with stored rows: their source, number and exported file.
+    Running it again on the same warehouse gives the same report; existing files are kept.
+    """
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    out_root = out_root or new_work_dir(spark, "export-out")
+    ingest_bags(spark, root, warehouse)
+    ingest_csvs(spark, root, warehouse)
+    recs = spark.read.parquet(f"{warehouse}/bag_files")
+    lines, headers = stored_lines(spark, warehouse, recs, skip=())
+    write_text_files(spark, lines.drop("topic"), out_root, headers, new_work_dir(spark, "export"))
+    counts = _union_all([read_stored(spark, f"{warehouse}/tables/{kind}").groupBy("table_name", "bag_files_id").agg(
+        F.count(F.lit(1)).alias("row_count")) for kind in KINDS if table_exists(spark, f"{warehouse}/tables/{kind}")])
+    topic = F.create_map(*[F.lit(v) for s in REGISTERED for v in (s.table, s.topic)])[F.col("table_name")]
+    return (counts.join(recs, "bag_files_id").join(spark.read.parquet(f"{warehouse}/table_loads"), ["bag_file_name", "table_name"])
+            .select("bag_file_name", F.col("bag_files_id").cast("int"), "table_name", "source", "row_count",
+                    export_path("bag_file_name", topic).alias("path")))
 
 
 # ---- exported (conformed layout) files ----------------------------------------------------
@@ -240,7 +271,7 @@ def load_csv_to_table(spark: SparkSession, root: str, work: str | None = None) -
     """Append each export file to its topic's table by column position, all or nothing per file."""
     work = work or new_work_dir(spark, "load-csv")
     files = export_files(spark, root).cache()
-    lines = _lines_of(files, "topic")
+    lines = T.csv_lines(files, "topic")
     reports = []
     for spec in present_specs(files):
         cols = stored_types(spec)
@@ -264,19 +295,21 @@ def load_csv_to_table(spark: SparkSession, root: str, work: str | None = None) -
         last = spark.read.parquet(target).agg(F.max("id")).first()[0] if table_exists(spark, target) else None
         rows = assign_row_ids(good_rows.drop("id", "_bad"), "path", "line_no", start=last or 0)
         append_partitioned(rows.select(*[c for c, _ in cols]), target)
-        reports.append(verdict.withColumn("target_table", F.lit(spec.table)))
-    out = files.select("path").join(_union_all(reports), "path", "left")
-    ok = F.col("_bad") == 0
-    return out.select("path", F.coalesce("target_table", F.lit(None).cast("string")).alias("target_table"),
-                      F.when(ok, F.lit("appended")).otherwise(F.lit("rejected")).alias("status"),
-                      F.when(ok, F.col("_n")).otherwise(F.lit(0)).cast("bigint").alias("rows_appended"))
+        reports.append(verdict)
+    # A file without data lines has no verdict; it appends nothing, unless its columns do not fit.
+    widths = F.create_map(*[F.lit(v) for s in REGISTERED for v in (s.topic, len(s.stored_columns))])
+    out = files.select("path", "topic", (F.size(T.header_fields()) == widths[F.col("topic")]).alias("_fits")).join(
+        _union_all(reports), "path", "left")
+    ok = F.coalesce(F.col("_bad") == 0, "_fits", F.lit(False))
+    return out.select("path", table_of_topic("topic").alias("target_table"), F.when(ok, "appended").otherwise("rejected").alias("status"),
+                      F.when(ok, F.coalesce("_n", F.lit(0))).otherwise(0).cast("bigint").alias("rows_appended"))
 
 
 def reload_exports(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Load exported conformed files back by column name; ids and recording ids are assigned anew."""
     work = work or new_work_dir(spark, "reload")
     files = export_files(spark, root).cache()
-    lines = _lines_of(files, "topic", "bag_file_name")
+    lines = T.csv_lines(files, "topic", "bag_file_name")
     recs, sts = register_keys(spark, root, work, files.select("bag_file_name"), None)
     reports = []
     for spec in present_specs(files):
@@ -337,33 +370,31 @@ def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     return out.select("path", (F.col("_i") + 1).cast("int").alias("position"), "column_name", kind.alias("inferred_type"))
 
 
+def dump_dialect() -> Column:
+    """Layout of a dump by the column names in ``header``."""
+    def has(*names: str) -> Column:
+        return T.has_columns(names)
+
+    return (F.when(has("rosbagTimestamp", "secs", "nsecs"), "legacy").when(has("Time", "header.stamp.secs"), "flattened")
+            .when(has("ros_seconds", "ros_record_time"), "conformed").otherwise("unknown"))
+
+
+def dump_topic() -> Column:
+    """Topic of a dump from its ``path``; the flattened layout spells ``/`` in file names as ``-``."""
+    name = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.csv$", "")
+    return F.when(F.col("dialect") == "flattened", F.concat(F.lit("/"), F.replace(name, F.lit("-"), F.lit("/")))).otherwise(
+        F.replace(name, F.lit("_slash_"), F.lit("/")))
+
+
 def read_csv_dialect(spark: SparkSession, root: str) -> DataFrame:
     """Per file: header layout, topic, data lines and the range of record times."""
     files = read_table(spark, root, "topic_csv_files")
-    stem, name = F.regexp_extract("path", r"([^/]*)$", 1), None
-    name = F.regexp_replace(stem, r"\.csv$", "")
-    lines = T.csv_lines(files)
-    h = F.col("header")
-    legacy = F.array_contains(h, "rosbagTimestamp") & F.array_contains(h, "secs") & F.array_contains(h, "nsecs")
-    flat = F.array_contains(h, "Time") & F.array_contains(h, "header.stamp.secs")
-    conf = F.array_contains(h, "ros_seconds") & F.array_contains(h, "ros_record_time")
-    dialect = (F.when(legacy, "legacy").when(flat, "flattened").when(conf, "conformed").otherwise("unknown"))
-    rec = (F.when(legacy, T.read_integer(T.as_null(T.field("rosbagTimestamp")), "bigint").cast("double") / F.lit(1e9))
-           .when(flat, T.as_null(T.field("Time")).try_cast("decimal(38,9)").cast("double"))
-           .when(conf, T.read_double(T.as_null(T.field("ros_record_time")))))
-    per_line = lines.select("path", dialect.alias("dialect"), rec.alias("_t"))
-    stats = per_line.groupBy("path").agg(F.count(F.lit(1)).alias("row_count"),
-                                         F.min("_t").alias("min_record_time"), F.max("_t").alias("max_record_time"))
-    hdr = T.headers(files)
-    hd = hdr.select("path", F.when(F.array_contains("header", "rosbagTimestamp") & F.array_contains("header", "secs")
-                                   & F.array_contains("header", "nsecs"), "legacy")
-                    .when(F.array_contains("header", "Time") & F.array_contains("header", "header.stamp.secs"),
-                          "flattened")
-                    .when(F.array_contains("header", "ros_seconds") & F.array_contains("header", "ros_record_time"),
-                          "conformed").otherwise("unknown").alias("dialect"))
-    topic = F.when(F.col("dialect") == "flattened",
-                   F.concat(F.lit("/"), F.replace(F.col("_name"), F.lit("-"), F.lit("/")))).otherwise(
-        F.replace(F.col("_name"), F.lit("_slash_"), F.lit("/")))
-    out = hd.join(files.select("path", name.alias("_name")), "path").join(stats, "path", "left")
-    return out.select("path", "dialect", topic.alias("topic"), F.coalesce("row_count", F.lit(0)).cast("bigint")
-                      .alias("row_count"), "min_record_time", "max_record_time")
+    known = T.headers(files).withColumn("dialect", dump_dialect()).select("path", "dialect", dump_topic().alias("topic"))
+    lines = T.csv_lines(files).withColumn("dialect", dump_dialect())
+    rec = (F.when(F.col("dialect") == "legacy", T.read_integer(T.as_null(T.field("rosbagTimestamp")), "bigint").cast("double") / F.lit(1e9))
+           .when(F.col("dialect") == "flattened", T.as_null(T.field("Time")).try_cast("decimal(38,9)").cast("double"))
+           .when(F.col("dialect") == "conformed", T.read_double(T.as_null(T.field("ros_record_time")))))
+    stats = lines.select("path", rec.alias("_t")).groupBy("path").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("_t").alias("min_record_time"), F.max("_t").alias("max_record_time"))
+    return known.join(stats, "path", "left").select(
+        "path", "dialect", "topic", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "min_record_time", "max_record_time")

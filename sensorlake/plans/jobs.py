@@ -4,8 +4,9 @@ Warehouse layout below one root folder:
 
 * ``bag_files``: recordings dimension ``(bag_file_name, bag_files_id)``
 * ``base_station_messages``: station dimension
-* ``tables/<table>``: conformed tables partitioned by ``bag_files_id``
-* ``quarantine/<table>``: rejected rows with the rules they break
+* ``tables/<kind>``: conformed tables of one message kind partitioned by ``table_name`` and ``bag_files_id``
+* ``quarantine``: rejected rows with the rules they break, partitioned by source, table and recording
+* ``table_loads``: for each recording and table, whether its rows came from a bag or a CSV dump
 * ``ingest_log``: one row per recording with size, first/last record time, ``parsed``
 
 A load stages every conformed row of every topic with its verdict before any
@@ -17,9 +18,10 @@ with the same rows and ids.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.arrays import array_to_text
@@ -47,7 +49,7 @@ from sensorlake.plans.conformed import (
 )
 from sensorlake.session import new_work_dir
 from sensorlake.sinks.csv_files import csv_line, header_line, write_text_files
-from sensorlake.sinks.tables import append_partitioned, read_stored, replace_partitions, staged
+from sensorlake.sinks.tables import append_partitioned, clear_partitions, read_stored, replace_partitions, staged
 from sensorlake.sources.manifest import listed_recordings
 from sensorlake.sources.tables import distinct_messages, read_table
 from sensorlake.specs import BY_TABLE, DEFAULT_EXPORT_SKIP, KINDS, LIDAR_TABLES, REGISTERED, TIME_COLUMNS, specs_of_kind
@@ -78,6 +80,118 @@ def _text_arrays(df: DataFrame) -> DataFrame:
 
 # ---- loading ---------------------------------------------------------------------------------
 
+def table_of_topic(topic: str) -> Column:
+    """Target table of a registered topic."""
+    return F.create_map(*[F.lit(v) for s in REGISTERED for v in (s.topic, s.table)])[F.col(topic)]
+
+
+def register_recordings(spark: SparkSession, warehouse: str, names: DataFrame, run: str, first: DataFrame | None = None) -> DataFrame:
+    """All stored recordings ``(bag_file_name, bag_files_id)`` after adding the unseen ones of ``names``.
+
+    Stored ids are permanent: a known recording keeps its id and a new one gets the next free id.
+    ``first`` may give the ids of an empty warehouse.
+    """
+    path = f"{warehouse}/bag_files"
+    if table_exists(spark, path):
+        known = spark.read.parquet(path).select("bag_file_name", "bag_files_id")
+    elif first is not None:
+        known = staged(first, f"{run}/first_bag_files")
+    else:
+        known = spark.createDataFrame([], "bag_file_name string, bag_files_id int")
+    new = new_keys(known, names.select("bag_file_name").distinct(), "bag_file_name", "bag_files_id")
+    recs = staged(known.unionByName(new), f"{run}/bag_files")
+    recs.write.mode("overwrite").parquet(path)
+    return recs
+
+
+def register_stations(spark: SparkSession, warehouse: str, names: DataFrame, run: str, first: DataFrame | None = None,
+                      load_time: dt.datetime | None = None) -> DataFrame:
+    """Station ids ``(base_station_name, base_station_messages_id)`` after adding the unseen names of ``names``.
+
+    Overlong names have an id while their fixes are checked, so only the length rule reports them; they are not stored.
+    """
+    load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    path = f"{warehouse}/base_station_messages"
+    seen = names.where(F.col("base_station_name").isNotNull()).select("base_station_name").distinct()
+    if table_exists(spark, path):
+        known = spark.read.parquet(path).select("base_station_name", F.col("id").alias("base_station_messages_id"))
+    else:
+        known = spark.createDataFrame([], "base_station_name string, base_station_messages_id int")
+        if first is not None:
+            seen = first.join(seen, "base_station_name", "left_semi")
+    new = seen if "base_station_messages_id" in seen.columns else new_keys(known, seen, "base_station_name", "base_station_messages_id")
+    new = staged(new, f"{run}/stations")
+    everything = staged(known.unionByName(new), f"{run}/all_stations")
+    (new.where(Q.trimmed_length("base_station_name") <= Q.STATION_NAME_LENGTH)
+     .select("base_station_name", F.col("base_station_messages_id").alias("id"),
+             F.lit(STATION_DEFAULT_MESSAGE).cast("string").alias("base_station_message"),
+             F.lit(load_time).cast("timestamp_ntz").alias("base_station_message_timestamp"))
+     .write.mode("append").parquet(path))
+    return everything
+
+
+def clear_others(spark: SparkSession, path: str, loaded: DataFrame, written: DataFrame, keys=("table_name", "bag_files_id"), **fixed: str) -> None:
+    """Remove the partitions of ``loaded`` recordings and tables that a reload did not write again.
+
+    Only partitions left over from an earlier load are listed, a few at most.
+    """
+    keys = list(keys)
+    stored = read_stored(spark, path)
+    for column, value in fixed.items():
+        stored = stored.where(F.col(column) == value)
+    old = stored.select(*keys).distinct().join(loaded.select(*keys), keys, "left_semi").join(written.select(*keys), keys, "left_anti")
+    clear_partitions(spark, path, [{**fixed, **r.asDict()} for r in old.collect()])
+
+
+def publish_rows(spark: SparkSession, warehouse: str, kind: str, valid: DataFrame, written: DataFrame, position: str,
+                 loaded: DataFrame | None = None) -> None:
+    """Replace the stored rows of one message kind for the recordings and tables in ``written`` by ``valid``.
+
+    Ids continue after the rows that stay.  ``loaded`` names recordings and tables that are emptied if they got no rows.
+    """
+    keys = ["table_name", "bag_files_id"]
+    path = f"{warehouse}/tables/{kind}"
+    start, exists = F.lit(0), table_exists(spark, path)
+    if exists:
+        replaced = written if loaded is None else written.select(*keys).unionByName(loaded.select(*keys)).distinct()
+        tops = read_stored(spark, path).join(replaced, keys, "left_anti").groupBy("table_name").agg(F.max("id").alias("_start"))
+        valid = valid.join(tops, "table_name", "left")
+        start = F.coalesce(F.col("_start"), F.lit(0))
+    with_ids = assign_row_ids(valid, "bag_files_id", position, start=start, partition_by="table_name")
+    replace_partitions(with_ids.select("table_name", *specs_of_kind(kind)[0].stored_columns), path, keys)
+    if exists and loaded is not None:
+        tables = [s.table for s in specs_of_kind(kind)]
+        clear_others(spark, path, loaded.where(F.col("table_name").isin(tables)), written)
+
+
+def quarantined(checked: DataFrame, source: str, position: str) -> DataFrame:
+    """Rejected rows of a checked frame as the quarantine stores them: whence they came, the rules they break and all values as JSON."""
+    values = F.struct(*[c for c in checked.columns if c not in ("rules", "cast_rules", "antenna")])
+    return checked.where(F.size("rules") > 0).select(
+        F.lit(source).alias("source"), "table_name", "bag_files_id", "bag_file_name", F.col(position).cast("bigint").alias("position"),
+        "rules", F.to_json(values).alias("row"))
+
+
+def store_rejected(spark: SparkSession, warehouse: str, source: str, parts: list[DataFrame], loaded: DataFrame, written: DataFrame) -> None:
+    """Replace the quarantined rows of the ``loaded`` recordings and tables; ``written`` are those with rejected rows."""
+    path = f"{warehouse}/quarantine"
+    rejected = parts[0]
+    for part in parts[1:]:
+        rejected = rejected.unionByName(part)
+    exists = table_exists(spark, path)
+    replace_partitions(rejected, path, ["source", "table_name", "bag_files_id"])
+    if exists:
+        clear_others(spark, path, loaded, written, source=source)
+
+
+def log_loads(spark: SparkSession, warehouse: str, rows: DataFrame, run: str) -> None:
+    """Note for each ``(bag_file_name, table_name)`` the source its stored rows came from."""
+    path = f"{warehouse}/table_loads"
+    old = spark.read.parquet(path) if table_exists(spark, path) else None
+    merged = staged(merge_by_key(old, rows, ["bag_file_name", "table_name"]), f"{run}/table_loads")
+    merged.write.mode("overwrite").parquet(path)
+
+
 def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataFrame,
                     sizes: DataFrame | None = None, load_time: dt.datetime | None = None) -> DataFrame:
     """Load the registered topics of the recordings in ``names`` into ``warehouse``.
@@ -85,38 +199,14 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     ``names`` has ``bag_file_name``; ``sizes`` optionally ``(bag_file_name, bag_file_size)``.
     Returns the report ``(bag_file_name, bag_files_id, table_name, rows_routed, rows_loaded, rows_rejected)``.
     """
-    load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run = new_work_dir(spark, "load")
     wanted = names.select("bag_file_name").distinct()
     msgs = read_table(spark, root, "bag_messages").join(wanted, "bag_file_name", "left_semi")
 
-    # Stored ids are permanent: a known recording or station keeps its id and a new one gets the next
-    # free id. The first load numbers names by their rank over all messages.
-    rec_path = f"{warehouse}/bag_files"
+    # The first load numbers names by their rank over all messages.
     ranked = recordings(spark, root).join(wanted, "bag_file_name", "left_semi")
-    if table_exists(spark, rec_path):
-        known = spark.read.parquet(rec_path).select("bag_file_name", "bag_files_id")
-        ranked = known.unionByName(new_keys(known, ranked.select("bag_file_name"), "bag_file_name", "bag_files_id"))
-    recs = staged(ranked, f"{run}/bag_files")
-    recs.write.mode("overwrite").parquet(rec_path)
-    loaded_recs = recs.join(wanted, "bag_file_name", "left_semi")
-
-    st_path = f"{warehouse}/base_station_messages"
-    seen = gga_station_names(msgs).where(F.col("base_station_name").isNotNull()).select("base_station_name").distinct()
-    known_st = None
-    if table_exists(spark, st_path):
-        known_st = spark.read.parquet(st_path).select("base_station_name", F.col("id").alias("base_station_messages_id"))
-        new_st = new_keys(known_st, seen, "base_station_name", "base_station_messages_id")
-    else:
-        new_st = stations(spark, root).join(seen, "base_station_name", "left_semi")
-    new_st = staged(new_st, f"{run}/stations")
-    # Overlong names have an id while their fixes are checked, so only the length rule reports them; they are not stored.
-    dim_st = staged(new_st if known_st is None else known_st.unionByName(new_st), f"{run}/all_stations")
-    (new_st.where(Q.trimmed_length("base_station_name") <= Q.STATION_NAME_LENGTH)
-     .select("base_station_name", F.col("base_station_messages_id").alias("id"),
-             F.lit(STATION_DEFAULT_MESSAGE).cast("string").alias("base_station_message"),
-             F.lit(load_time).cast("timestamp_ntz").alias("base_station_message_timestamp"))
-     .write.mode("append").parquet(st_path))
+    recs = register_recordings(spark, warehouse, ranked, run, first=ranked)
+    dim_st = register_stations(spark, warehouse, gga_station_names(msgs), run, stations(spark, root), load_time)
 
     # The registered messages are deduplicated once and staged in the shared
     # folder: every later pass (verdicts, each kind's publish, quarantine) reads
@@ -136,34 +226,19 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
     verdicts = None
     for df in checked.values():
         v = df.groupBy("bag_file_name", "bag_files_id", "table_name").agg(
-            F.count(F.lit(1)).alias("rows_routed"),
-            F.sum(F.when(F.size("rules") == 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded"))
+            F.count(F.lit(1)).alias("rows_routed"), F.count_if(F.size("rules") == 0).alias("rows_loaded"))
         verdicts = v if verdicts is None else verdicts.unionByName(v)
-    verdicts.write.parquet(f"{run}/report")
+    report = staged(verdicts, f"{run}/report")
 
-    # Publish: replace the loaded recordings' partitions, one write per message kind;
-    # ids continue after the rows of other recordings of the same table.
-    loaded_ids = loaded_recs.select("bag_files_id")
-    rejected = None
+    # Publish: replace everything stored of the loaded recordings, one write per message kind.
+    tables = spark.createDataFrame([(s.table,) for s in REGISTERED], "table_name string")
+    loaded = staged(recs.join(wanted, "bag_file_name", "left_semi").select("bag_files_id").join(F.broadcast(tables)), f"{run}/loaded")
+    written = report.where("rows_loaded > 0")
     for kind in KINDS:
-        spec = specs_of_kind(kind)[0]
-        rows = checked[kind]
-        valid = rows.where(F.size("rules") == 0)
-        kind_path = f"{warehouse}/tables/{kind}"
-        start = F.lit(0)
-        if table_exists(spark, kind_path):
-            tops = (read_stored(spark, kind_path).join(loaded_ids, "bag_files_id", "left_anti")
-                    .groupBy("table_name").agg(F.max("id").alias("_start")))
-            valid = valid.join(tops, "table_name", "left")
-            start = F.coalesce(F.col("_start"), F.lit(0))
-        with_ids = assign_row_ids(valid, "bag_files_id", "msg_index", start=start, partition_by="table_name")
-        replace_partitions(with_ids.select("table_name", *spec.stored_columns), kind_path,
-                           ["table_name", "bag_files_id"])
-        bad = rows.where(F.size("rules") > 0).select(
-            "table_name", "bag_files_id", "bag_file_name", "msg_index", "rules",
-            F.to_json(F.struct(*[c for c in rows.columns if c not in ("rules", "antenna")])).alias("row"))
-        rejected = bad if rejected is None else rejected.unionByName(bad)
-    replace_partitions(rejected, f"{warehouse}/quarantine", ["table_name", "bag_files_id"])
+        publish_rows(spark, warehouse, kind, checked[kind].where(F.size("rules") == 0), written, "msg_index", loaded)
+    store_rejected(spark, warehouse, "bag", [quarantined(rows, "bag", "msg_index") for rows in checked.values()], loaded,
+                   report.where("rows_loaded < rows_routed"))
+    log_loads(spark, warehouse, written.select("bag_file_name", "table_name", F.lit("bag").alias("source")), run)
 
     # Ingest log: parsed once the facts are written.
     bm_span = (msgs.groupBy("bag_file_name").agg(F.min("record_time_ns").alias("_a"),
@@ -177,8 +252,6 @@ def load_recordings(spark: SparkSession, root: str, warehouse: str, names: DataF
         log = log.withColumn("bag_file_size", F.lit(None).cast("bigint"))
     upsert_log(spark, warehouse, log.select("bag_file_name", "bag_files_id", "bag_file_size", "time_started",
                                             "time_ended", "parsed"), run)
-
-    report = spark.read.parquet(f"{run}/report")
     return report.select("bag_file_name", F.col("bag_files_id").cast("int"), "table_name", "rows_routed",
                          "rows_loaded", (F.col("rows_routed") - F.col("rows_loaded")).alias("rows_rejected"))
 
@@ -227,6 +300,32 @@ def ingest_bags(spark: SparkSession, root: str, warehouse: str | None = None) ->
 
 # ---- exporting -------------------------------------------------------------------------------
 
+def stored_lines(spark: SparkSession, warehouse: str, recs: DataFrame, skip=DEFAULT_EXPORT_SKIP,
+                 only_id: int | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """CSV lines ``(path, topic, header_key, seq, line)`` of the stored rows of ``recs``, with each table's header.
+
+    ``only_id`` prunes every table to the partitions of one recording.
+    """
+    lines = spark.createDataFrame([], "path string, topic string, header_key string, seq bigint, line string")
+    headers = {}
+    for kind in KINDS:
+        path = f"{warehouse}/tables/{kind}"
+        if not table_exists(spark, path):
+            continue
+        specs = specs_of_kind(kind)
+        rows = read_stored(spark, path)
+        if only_id is not None:
+            rows = rows.where(F.col("bag_files_id") == F.lit(only_id))
+        topic = F.create_map(*[F.lit(v) for s in specs for v in (s.table, s.topic)])[F.col("table_name")]
+        columns = specs[0].stored_columns
+        headers |= {s.table: header_line(columns) for s in specs}
+        rows = _text_arrays(rows.join(recs.select("bag_files_id", "bag_file_name"), "bag_files_id").withColumn("topic", topic))
+        lines = lines.unionByName(rows.where(~F.col("topic").isin(list(skip))).select(
+            export_path("bag_file_name", "topic").alias("path"), "topic", F.col("table_name").alias("header_key"),
+            F.col("id").alias("seq"), csv_line(columns).alias("line")))
+    return lines, headers
+
+
 def export_stored_recording(spark: SparkSession, warehouse: str, recording: str, out_root: str,
                             skip=DEFAULT_EXPORT_SKIP) -> DataFrame:
     """Every stored table of one recording as ``<stem>/<topic>.csv`` with ids; ``(path, topic, row_count)``.
@@ -236,24 +335,10 @@ def export_stored_recording(spark: SparkSession, warehouse: str, recording: str,
     """
     dim = spark.read.parquet(f"{warehouse}/bag_files")
     rec_id = lookup_recording_id(dim, recording)
-    work = new_work_dir(spark, "export")
     if rec_id is None:
         return spark.createDataFrame([], "path string, topic string, row_count bigint")
-    lines, headers = None, {}
-    for spec in REGISTERED:
-        path = table_path(warehouse, spec.table)
-        if spec.topic in skip or not table_exists(spark, path):
-            continue
-        rows = _text_arrays(read_stored(spark, path).where(F.col("bag_files_id") == F.lit(rec_id))
-                            .select(*spec.stored_columns))
-        headers[spec.table] = header_line(spec.stored_columns)
-        part = rows.select(export_path(F.lit(recording), F.lit(spec.topic)).alias("path"),
-                           F.lit(spec.table).alias("header_key"), F.col("id").alias("seq"),
-                           csv_line(spec.stored_columns).alias("line"))
-        lines = part if lines is None else lines.unionByName(part)
-    if lines is None:
-        return spark.createDataFrame([], "path string, topic string, row_count bigint")
-    report = write_text_files(spark, lines, out_root, headers, work)
+    lines, headers = stored_lines(spark, warehouse, dim.where(F.col("bag_files_id") == rec_id), skip, rec_id)
+    report = write_text_files(spark, lines.drop("topic"), out_root, headers, new_work_dir(spark, "export"))
     topics = spark.createDataFrame([(export_path_text(recording, s.topic), s.topic) for s in REGISTERED],
                                    "path string, topic string")
     return report.where(F.col("status") == "written").join(topics, "path").select("path", "topic", "row_count")
@@ -325,7 +410,7 @@ def convert_offline(spark: SparkSession, root: str, out_root: str | None = None)
                                                 "row_count")
 
 
-def _topic_of(spec) -> F.Column:
+def _topic_of(spec) -> Column:
     """Topic name of a conformed row (antenna spelled back into the GPS topic name)."""
     if spec.antenna is None:
         return F.lit(spec.topic)
@@ -451,7 +536,7 @@ def delete_ids(spark: SparkSession, dim_path: str, tables_root: str, table_names
 def delete_fact_rows(spark: SparkSession, table_path: str, doomed: DataFrame, work: str) -> None:
     """Delete rows by ``id`` from a table partitioned by ``bag_files_id``, rewriting only affected partitions.
 
-    A partition left with no rows is overwritten with an empty table, so it holds no rows afterwards.
+    A partition that loses its last row is removed.  After a failure the same call finishes the deletion.
     """
     table = read_stored(spark, table_path)
     hit = table.join(doomed.select("id"), "id", "left_semi").select("bag_files_id").distinct()
@@ -459,14 +544,10 @@ def delete_fact_rows(spark: SparkSession, table_path: str, doomed: DataFrame, wo
     if not affected:
         return
     keep = table.where(F.col("bag_files_id").isin(affected)).join(doomed.select("id"), "id", "left_anti")
-    keep.write.parquet(f"{work}/keep")
-    kept = read_stored(spark, f"{work}/keep")
+    kept = staged(keep, f"{work}/keep-{uuid.uuid4().hex}")
     replace_partitions(kept, table_path)
     survivors = {r[0] for r in kept.select("bag_files_id").distinct().collect()}
-    for pid in affected:
-        if pid not in survivors:
-            spark.createDataFrame([], kept.drop("bag_files_id").schema).write.mode("overwrite").parquet(
-                f"{table_path}/bag_files_id={pid}")
+    clear_partitions(spark, table_path, [{"bag_files_id": i} for i in affected if i not in survivors])
 
 
 # Ids requested besides the dimension's own: one below the range and the largest 32-bit id.

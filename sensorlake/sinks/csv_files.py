@@ -3,7 +3,8 @@
 Spark's CSV writer produces folders of part files; exports need one named
 file per recording and topic.  Rows are formatted JVM-side (``to_csv``),
 shuffled by target path and sorted, then each task streams its files out
-through ``pyarrow.fs`` (local, HDFS or object stores), one file at a time.
+through ``pyarrow.fs`` (local, HDFS or object stores), one file at a time.  Long files are
+written in parts by several tasks and then joined.
 
 Existing files are never overwritten: which targets already exist is decided
 once, before any file is written, and recorded in a small table.  Each file is
@@ -68,71 +69,127 @@ def existing_targets(spark: SparkSession, targets: DataFrame, out_root: str) ->
     return targets.select("path").mapInArrow(check, "path string, existed boolean")
 
 
-def write_text_files(spark: SparkSession, lines: DataFrame, out_root: str, headers: dict[str, str],
-                     work: str) -> DataFrame:
-    """Write ``<out_root>/<path>`` for every path of ``lines``; return ``(path, row_count, status)``.
+# Positions (``seq``) of one file that one task sorts and writes; longer files are written in parts.
+POSITIONS_PER_PART = 1 << 20
 
-    ``lines`` has ``path``, ``header_key`` (a key of ``headers``), ``seq``
-    (row order within the file) and ``line`` (the formatted text).  ``status``
-    is ``written`` or ``kept`` (the file existed before the run; ``row_count`` 0).
-    """
+
+def _write_runs(out_root: str, work: str, header_text: dict[str, str]):
+    """A function that writes sorted lines: whole files to their targets, parts of longer ones below ``work``."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    targets = lines.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
-    existed = existing_targets(spark, targets, out_root)
-    targets.join(existed, "path").write.parquet(f"{work}/targets")
-    plan = spark.read.parquet(f"{work}/targets")
-    todo = lines.join(plan.where(~F.col("existed")).select("path"), "path", "left_semi")
-    tasks = write_tasks(spark)
-    todo = todo.select("path", "header_key", "seq", "line")
-    by_path = todo.repartition(tasks, "path") if tasks else todo.repartition("path")
-    ordered = by_path.sortWithinPartitions("path", "seq")
-    header_text = dict(headers)
-    open_fs = _fs_opener(out_root)
+    open_out, open_work = _fs_opener(out_root), _fs_opener(work)
 
     def write(batches):
         import uuid
-        filesystem, base = open_fs()
-        current, stream, tmp, count = None, None, None, 0
-        done_paths, done_counts = [], []
+        (out, base), (parts_fs, parts_base) = open_out(), open_work()
+        current, stream, tmp, target, done = None, None, None, None, []
 
         def close():
             if stream is not None:
                 stream.close()
-                filesystem.move(tmp, base + "/" + current.lstrip("/"))
-                done_paths.append(current)
-                done_counts.append(count)
+                if target is not None:
+                    out.move(tmp, target)
 
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            paths = batch.column("path")
-            # Rows arrive sorted by path: write each run of one path with a single call.
-            changed = pc.fill_null(pc.not_equal(paths.slice(1), paths.slice(0, n - 1)), False)
+            paths, parts = batch.column("path"), batch.column("part")
+            # Rows arrive sorted by path and part: each run of one part is written with a single call.
+            changed = pc.or_(*[pc.fill_null(pc.not_equal(c.slice(1), c.slice(0, n - 1)), False) for c in (paths, parts)])
             bounds = [0, *[i + 1 for i in pc.indices_nonzero(changed).to_pylist()], n]
             for a, b in zip(bounds[:-1], bounds[1:]):
-                p = paths[a].as_py()
-                if p != current:
+                key = (paths[a].as_py(), parts[a].as_py())
+                if key != current:
                     close()
-                    current, count = p, 0
-                    target = base + "/" + p.lstrip("/")
-                    parent = target.rsplit("/", 1)[0]
-                    filesystem.create_dir(parent, recursive=True)
-                    tmp = f"{parent}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
-                    stream = filesystem.open_output_stream(tmp)
-                    stream.write((header_text[batch.column("header_key")[a].as_py()] + "\n").encode("utf-8"))
+                    current, header = key, batch.column("header_key")[a].as_py()
+                    if batch.column("whole")[a].as_py():
+                        target = base + "/" + key[0].lstrip("/")
+                        parent, name = target.rsplit("/", 1)
+                        out.create_dir(parent, recursive=True)
+                        tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+                        stream = out.open_output_stream(tmp)
+                        stream.write((header_text[header] + "\n").encode("utf-8"))
+                        done.append([*key, None, header, 0])
+                    else:
+                        target, file = None, f"{uuid.uuid4().hex}.part"
+                        parts_fs.create_dir(f"{parts_base}/parts", recursive=True)
+                        stream = parts_fs.open_output_stream(f"{parts_base}/parts/{file}")
+                        done.append([*key, file, header, 0])
                 texts = pc.fill_null(batch.column("line").slice(a, b - a), "").to_pylist()
                 stream.write(("\n".join(texts) + "\n").encode("utf-8"))
-                count += b - a
+                done[-1][-1] += b - a
         close()
-        yield pa.RecordBatch.from_arrays([pa.array(done_paths, pa.string()), pa.array(done_counts, pa.int64())],
-                                         names=["path", "written"])
+        columns = list(zip(*done)) or [()] * 5
+        types = (pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["path", "part", "file", "header_key", "written"])
+
+    return write
+
+
+def _join_parts(out_root: str, work: str, header_text: dict[str, str]):
+    """A function that joins the parts of each file, which arrive in order, under its header."""
+    import pyarrow as pa
+
+    open_out, open_work = _fs_opener(out_root), _fs_opener(work)
 
-    ordered.mapInArrow(write, "path string, written bigint").write.parquet(f"{work}/written")
+    def join(batches):
+        import shutil
+        import uuid
+        (out, base), (parts_fs, parts_base) = open_out(), open_work()
+        current, stream, tmp, joined = None, None, None, []
+
+        def close():
+            if stream is not None:
+                stream.close()
+                out.move(tmp, base + "/" + current.lstrip("/"))
+                joined.append(current)
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["path"] != current:
+                    close()
+                    current = row["path"]
+                    parent, name = (base + "/" + current.lstrip("/")).rsplit("/", 1)
+                    out.create_dir(parent, recursive=True)
+                    tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+                    stream = out.open_output_stream(tmp)
+                    stream.write((header_text[row["header_key"]] + "\n").encode("utf-8"))
+                with parts_fs.open_input_stream(f"{parts_base}/parts/{row['file']}") as part:
+                    shutil.copyfileobj(part, stream, 1 << 23)
+        close()
+        yield pa.RecordBatch.from_arrays([pa.array(joined, pa.string())], names=["path"])
+
+    return join
+
+
+def write_text_files(spark: SparkSession, lines: DataFrame, out_root: str, headers: dict[str, str],
+                     work: str, positions_per_part: int = POSITIONS_PER_PART) -> DataFrame:
+    """Write ``<out_root>/<path>`` for every path of ``lines``; return ``(path, row_count, status)``.
+
+    ``lines`` has ``path``, ``header_key`` (a key of ``headers``), ``seq``
+    (row order within the file) and ``line`` (the formatted text).  ``status``
+    is ``written`` or ``kept`` (the file existed before the run; ``row_count`` 0).
+    A file whose ``seq`` spans more than ``positions_per_part`` is sorted and written in parts
+    by several tasks; the parts are then copied together in order.
+    """
+    part = F.floor(F.col("seq") / F.lit(positions_per_part))
+    targets = lines.groupBy("path").agg(F.count(F.lit(1)).alias("rows"), (F.min(part) == F.max(part)).alias("whole"))
+    existed = existing_targets(spark, targets, out_root)
+    targets.join(existed, "path").write.parquet(f"{work}/targets")
+    plan = spark.read.parquet(f"{work}/targets")
+    todo = lines.join(plan.where(~F.col("existed")).select("path", "whole"), "path")
+    todo = todo.select("path", part.alias("part"), "whole", "header_key", "seq", "line")
+    tasks = write_tasks(spark)
+    by_part = todo.repartition(tasks, "path", "part") if tasks else todo.repartition("path", "part")
+    ordered = by_part.sortWithinPartitions("path", "part", "seq")
+    (ordered.mapInArrow(_write_runs(out_root, work, dict(headers)), "path string, part bigint, file string, header_key string, written bigint")
+     .write.parquet(f"{work}/written"))
     written = spark.read.parquet(f"{work}/written")
-    report = plan.join(written, "path", "left")
+    parts = written.where(F.col("file").isNotNull()).repartition("path").sortWithinPartitions("path", "part")
+    parts.mapInArrow(_join_parts(out_root, work, dict(headers)), "path string").write.parquet(f"{work}/joined")
+    report = plan.join(written.groupBy("path").agg(F.sum("written").alias("written")), "path", "left")
     return report.select("path", F.when(F.col("existed"), F.lit(0)).otherwise(F.col("written")).cast("bigint")
                          .alias("row_count"),
                          F.when(F.col("existed"), F.lit("kept")).otherwise(F.lit("written")).alias("status"))

@@ -9,6 +9,8 @@ matching directories are listed and scanned.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,30 @@ def replace_partitions(df: DataFrame, path: str, partition_col=PARTITION_COLUMN)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
+def clear_partitions(spark: SparkSession, path: str, partitions: list[dict]) -> None:
+    """Remove whole partitions of the table at ``path``, their folders included.
+
+    Each is overwritten with no rows by a statement that names it, which a dynamic overwrite cannot do.
+    Repeating it after a failure is harmless.
+    """
+    if not partitions:
+        return
+    name, keys = f"partitions_{uuid.uuid4().hex}", list(partitions[0])
+    columns = spark.read.parquet(path).dtypes
+    spark.sql(f"CREATE TABLE {name} ({', '.join(f'`{c}` {t}' for c, t in columns)}) USING parquet "
+              f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(keys)}) LOCATION '{path}'")
+    try:
+        nothing = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in columns if c not in keys)
+        for values in partitions:
+            spec = ", ".join(f"`{c}` = {v!r}" for c, v in values.items())
+            # A partition the catalog does not know would get a new, empty folder.
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION ({spec})")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+    finally:
+        # The table only gave the folder a name; dropping it leaves the files.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def staged(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (a fresh folder in the shared work area) and return the stored copy.
 

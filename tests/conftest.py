@@ -10,7 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("bag_messages", "payload_messages", "bag_listing", "topic_csv_files", "trips", "base_stations", "equipment")
+TABLES = ("bag_messages", "payload_messages", "bag_listing", "topic_csv_files", "trips", "base_stations", "equipment",
+          "trip_configurations", "configuration_parts")
 
 
 @pytest.fixture(scope="session")
