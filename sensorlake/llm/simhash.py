@@ -86,10 +86,11 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 4, small_bucket: int
         masks = F.array(*[F.lit(m).cast("long") for m in _masks(bits, flips)])
         variants.append(prints.select("f", F.explode(masks).alias("mask")).select("f", F.lit(half).cast("byte").alias("half"), flipped.alias("v")))
     all_variants = variants[0].unionByName(variants[1])
-    buckets = stored(all_variants.groupBy("half", "v").agg(F.count(F.lit(1)).alias("n"), F.min("f").alias("a"), F.max("f").alias("b")).filter("n > 1"),
-                     "simhash-buckets")
-    pairs = buckets.filter("n = 2").select("a", "b").filter(apart <= max_bits)
-    members = stored(all_variants.join(buckets.filter("n > 2").select("half", "v", "n"), ["half", "v"]), "simhash-members")
+    # Counted where they lie, so the variants are shuffled once and only colliding ones are kept.
+    n = F.count(F.lit(1)).over(Window.partitionBy("half", "v"))
+    members = stored(all_variants.withColumn("n", n).filter("n > 1"), "simhash-members")
+    pairs = members.filter("n = 2").groupBy("half", "v").agg(F.min("f").alias("a"), F.max("f").alias("b")).select("a", "b").filter(apart <= max_bits)
+    members = members.filter("n > 2")
     small = members.filter(F.col("n") <= large)
     few = (small.withColumnRenamed("f", "a").join(small.select("half", "v", F.col("f").alias("b")), ["half", "v"])
            .filter("a < b").select("a", "b").filter(apart <= max_bits))

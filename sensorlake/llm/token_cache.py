@@ -54,8 +54,8 @@ class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, equal to encoding each text whole.
 
     ``drops_space``: the tokenizer drops white space and case, so words are split at white space and ASCII
-    words are lower-cased; else a word keeps the single space before it.  Control strings in a
-    text are encoded as ordinary text.
+    words are lower-cased; else a word keeps the single space before it.  A text that holds a control string
+    goes to the tokenizer as it is, which gives the string its own id.
     """
 
     _of: dict[str, "WordEncoder"] = {}
@@ -65,7 +65,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.controls = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.n_ids = self.tokenizer.get_vocab_size()
         self.drops_space = self._ids(["a b"]) == self._ids(["A  b"])
         self.letters = _byte_letters()
@@ -113,6 +113,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; NULL counts as empty."""
+        held = [i for i, t in enumerate(texts) if t and any(c in t for c in self.controls)]
+        if held:
+            out = self._encode([None if i in set(held) else t for i, t in enumerate(texts)])
+            for i, ids in zip(held, self._ids([texts[i] for i in held])):
+                out[i] = ids
+            return out
+        return self._encode(texts)
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if self.whole is None:
             return self._by_words(texts)
         wide = [bool(t and (len(t) > _LONGEST_WHOLE or _NOT_LATIN.search(t))) for t in texts]

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from sensorlake.llm.storage import stored
 
 BLOCK_ROWS = 20_000
+# Pairs scored at once.
+PAIRS = 1 << 16
 
 
 class Forest:
@@ -129,34 +131,43 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, k: int = 20, n_trees: int
                         tree, each = np.repeat(np.arange(n_trees), len(rows)), np.tile(np.arange(len(rows)), n_trees)
                         leaf = leaf.ravel()
                     raw = [r.tobytes() for r in rows]
-                    yield table({"tree": pa.array(tree, pa.int32()), "leaf": pa.array(leaf, pa.int32()), "v": pa.array(number[each]), "raw": pa.array([raw[i] for i in each], pa.binary())})
+                    yield table({"tree": pa.array(tree, pa.int32()), "leaf": pa.array(leaf, pa.int32()), "v": pa.array(number[each]),
+                                 "first_id": part.column(2).take(pa.array(each)), "raw": pa.array([raw[i] for i in each], pa.binary())})
         return place
 
-    schema = "tree int, leaf int, v long, raw binary"
+    schema = "tree int, leaf int, v long, first_id long, raw binary"
     queries = stored(given.select("vec_id", F.transform("vector", lambda x: x.cast("double")).alias("vector")).join(query_ids.select("vec_id").distinct(), "vec_id", "left_semi").distinct()
                      .join(distinct.select("v", "vector"), "vector").select("vec_id", "v"), "search-queries")
     asked = distinct.join(queries.select("v").distinct(), "v", "left_semi")
     # A leaf's vectors and queries are compared block by block, so a group's size has a bound at any scale.
     n_asked = asked.count()
     n_blocks, q_blocks = 1 + (total >> depth) // BLOCK_ROWS, 1 + n_asked // BLOCK_ROWS
-    left = (distinct.select("v", "vector").mapInArrow(placed(False), schema).withColumn("block", F.pmod("v", F.lit(n_blocks)))
+    left = (distinct.select("v", "vector", F.col("first_id").cast("long")).mapInArrow(placed(False), schema).withColumn("block", F.pmod("v", F.lit(n_blocks)))
             .withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
-    right = (asked.select("v", "vector").mapInArrow(placed(True), schema).withColumn("q_block", F.pmod(F.xxhash64("v"), F.lit(q_blocks)).cast("int"))
+    right = (asked.select("v", "vector", F.col("first_id").cast("long")).mapInArrow(placed(True), schema).withColumn("q_block", F.pmod(F.xxhash64("v"), F.lit(q_blocks)).cast("int"))
              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))))
 
     def compare(rows: pa.Table, asking: pa.Table) -> pa.Table:
         out = {"q": [], "v": [], "score": []}
         if rows.num_rows and asking.num_rows:
-            numbers, these = rows["v"].to_numpy(), matrix(rows["raw"])
+            numbers, least, these = rows["v"].to_numpy(), rows["first_id"].to_numpy(), matrix(rows["raw"])
             asked_numbers, those = asking["v"].to_numpy(), matrix(asking["raw"])
-            keep = min(k + 1, len(numbers))
-            for a in range(0, len(those), 1024):
-                part = those[a:a + 1024]
-                best = np.argpartition(-(part @ these.T), keep - 1, axis=1)[:, :keep]
-                out["q"].append(np.repeat(asked_numbers[a:a + 1024], keep))
-                out["v"].append(numbers[best].ravel())
-                # Summed row by row: the same pair gets the same score in every leaf.
-                out["score"].append((these[best] * part[:, None, :]).sum(axis=2).ravel())
+            keep, longest = min(k + 1, len(numbers)), np.linalg.norm(these, axis=1).max()
+            for a in range(0, len(those), 256):
+                part = those[a:a + 256]
+                rough = part @ these.T
+                border = np.partition(rough, len(numbers) - keep, axis=1)[:, len(numbers) - keep]
+                # Everything that may tie with the last one kept is scored row by row, so the same pair
+                # gets the same score in every leaf; of equal scores the smallest ids stay.
+                slack = 1e-12 * np.linalg.norm(part, axis=1) * longest
+                q, v = np.nonzero(rough >= (border - slack)[:, None])
+                score = np.concatenate([(these[v[i:i + PAIRS]] * part[q[i:i + PAIRS]]).sum(axis=1) for i in range(0, len(q), PAIRS)])
+                order = np.lexsort((least[v], -score, q))
+                q, v, score = q[order], v[order], score[order]
+                kept = np.arange(len(q)) - np.searchsorted(q, q) < keep
+                out["q"].append(asked_numbers[a:a + 256][q[kept]])
+                out["v"].append(numbers[v[kept]])
+                out["score"].append(score[kept])
         join = lambda xs, kind: pa.array(np.concatenate(xs) if xs else [], kind)
         return pa.table({"q": join(out["q"], pa.int64()), "v": join(out["v"], pa.int64()), "score": join(out["score"], pa.float64())})
 

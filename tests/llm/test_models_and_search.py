@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from array import array
 from collections import Counter
 
@@ -44,6 +45,16 @@ def test_best_segmentations_equal_all_of_them(lattice, text):
         assert {lattice.decode(ids) for _, ids in got} == {text.replace("▁", " ")}
 
 
+def test_long_texts_without_spaces_take_seconds(lattice):
+    """Made-up letters and digits, and one letter over and over: both have very many equally good segmentations."""
+    some = random.Random(8)
+    for text in ("".join(some.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40_000)), "a" * 40_000):
+        began = time.monotonic()
+        got = lattice.segment(text, 3)
+        assert time.monotonic() - began < 20
+        assert len({ids for _, ids in got}) == 3 and {lattice.decode(ids) for _, ids in got} == {text}
+
+
 def test_texts_are_restored(spark, data_dir):
     odd = spark.createDataFrame([(-1, None), (-2, ""), (None, "é 漢字\n\t  x "), (-3, "a"), (-3, "a")], "doc_id long, text string")
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").unionByName(odd)
@@ -114,6 +125,13 @@ def test_nearest_equals_all_pairs_when_every_leaf_is_visited(spark):
     assert vector_search.nearest(frame.limit(0), frame, k=5).count() == 0
 
 
+def test_ties_go_to_the_smallest_ids(spark):
+    vectors = [(i, [1.0, float(i), 0.0]) for i in range(1, 61)] + [(100, [1.0, 0.0, 0.0])]
+    frame = spark.createDataFrame(vectors[::-1], "vec_id long, embedding array<double>").repartition(3)
+    found = vector_search.nearest(frame, frame.filter("vec_id = 100"), k=5, n_trees=1, depth=1, n_leaves=2).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 1.0) for i in range(1, 6)]
+
+
 def test_recall_of_the_default_search(spark, data_dir):
     import numpy as np
     frame = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")

@@ -30,7 +30,6 @@ def texts(spark, data_dir):
 def ids_of(name, texts):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
     return [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
