@@ -446,15 +446,14 @@ def dump_all_topics(spark: SparkSession, root: str, out_root: str | None = None)
             struct_fields[f.name] = [x.name for x in f.dataType.fields]
     groups = []
     for name, leaves in struct_fields.items():
-        src = bm.where(F.col(name).isNotNull()).select(
+        # One layout per topic: a message without its struct has empty fields, not other columns.
+        src = bm.where(F.col("topic").isin([s.topic for s in REGISTERED if s.struct == name])).select(
             "bag_file_name", "msg_index", "topic", "record_time_ns", "header",
             *[F.col(f"{name}.{leaf}").alias(leaf) for leaf in leaves])
         groups.append((name, src, list(leaves)))
-    no_struct = F.lit(True)
-    for name in struct_fields:
-        no_struct = no_struct & F.col(name).isNull()
-    groups.append(("raw", bm.where(no_struct).select("bag_file_name", "msg_index", "topic", "record_time_ns",
-                                                      "header", "raw_text"), ["raw_text"]))
+    unregistered = ~F.col("topic").isin([s.topic for s in REGISTERED])
+    groups.append(("raw", bm.where(unregistered).select("bag_file_name", "msg_index", "topic", "record_time_ns",
+                                                        "header", "raw_text"), ["raw_text"]))
     groups.append(("payload", pm.select("bag_file_name", "msg_index", "topic", "record_time_ns", "header",
                                         F.base64("data").alias("data"), "format"), ["data", "format"]))
     for key, src, fields in groups:

@@ -82,10 +82,13 @@ def preview_rows(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataF
 
     ``row_number() <= n`` lets Spark keep only the first ``n`` rows of each
     group in every task before the shuffle, so a long recording sends ``n``
-    rows per task, not all of its rows.
+    rows per task, not all of its rows.  Both message tables number their messages
+    themselves; of equal numbers the sensor message comes first.
     """
-    msgs = distinct_envelopes(spark, root)
-    w = Window.partitionBy("bag_file_name", "topic").orderBy("msg_index")
+    tables = [distinct_messages(read_table(spark, root, t).withColumn("_table", F.lit(i)), "topic", "record_time_ns", "_table")
+              for i, t in enumerate(("bag_messages", "payload_messages"))]
+    msgs = tables[0].unionByName(tables[1])
+    w = Window.partitionBy("bag_file_name", "topic").orderBy("msg_index", "_table")
     ranked = msgs.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("position") <= n).select("bag_file_name", "topic", "msg_index", "position",
                                                        "record_time_ns")

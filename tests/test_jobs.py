@@ -195,3 +195,20 @@ def test_a_missing_table_is_told_from_a_failed_read(spark, tmp_path):
     (tmp_path / "bad.parquet").write_text("made up, not a table")
     with pytest.raises(Exception):
         jobs.table_exists(spark, str(tmp_path / "bad.parquet"))
+
+
+def test_every_dumped_line_has_its_headers_columns(spark, data_dir, tmp_path):
+    """Messages that lack their fields keep the layout of their topic."""
+    import csv
+
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/bag_messages.parquet")
+    some = messages.where(F.col("topic").isin("/parseEncoder", "/rosout")).limit(60)
+    lost = some.withColumn("encoder", F.when(F.col("msg_index") % 2 == 0, F.col("encoder")))
+    lost.write.parquet(f"{tmp_path}/bag_messages.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/payload_messages.parquet").limit(5).write.parquet(f"{tmp_path}/payload_messages.parquet")
+    report = jobs.dump_all_topics(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {r.topic for r in report} >= {"/parseEncoder", "/rosout"}
+    for r in report:
+        with open(tmp_path / "out" / r.path, newline="") as file:
+            lines = list(csv.reader(file))
+        assert len(lines) == r.row_count + 1 and {len(line) for line in lines} == {len(lines[0])}
