@@ -39,7 +39,7 @@ def all_segmentations(lattice, text):
 def test_best_segmentations_equal_all_of_them(lattice, text):
     want = all_segmentations(lattice, text)
     for n in (1, 2, 7):
-        got = lattice.segment(text, n)
+        got = lattice.segment([text], n)[0]
         assert [s for s, _ in got] == pytest.approx(want[:n])
         assert len({ids for _, ids in got}) == len(got)
         assert {lattice.decode(ids) for _, ids in got} == {text.replace("▁", " ")}
@@ -50,7 +50,7 @@ def test_long_texts_without_spaces_take_seconds(lattice):
     some = random.Random(8)
     for text in ("".join(some.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40_000)), "a" * 40_000):
         began = time.monotonic()
-        got = lattice.segment(text, 3)
+        got = lattice.segment([text], 3)[0]
         assert time.monotonic() - began < 20
         assert len({ids for _, ids in got}) == 3 and {lattice.decode(ids) for _, ids in got} == {text}
 
