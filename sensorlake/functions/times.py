@@ -34,7 +34,8 @@ def record_time_seconds(record_time_ns) -> Column:
 
 def ns_to_timestamp(ns) -> Column:
     """Epoch nanoseconds as a microsecond timestamp (UTC instant, truncated)."""
-    return F.timestamp_micros(F.floor(_c(ns) / F.lit(1000)).cast("bigint"))
+    # Whole numbers only: as a double, a nanosecond time can round up to the next microsecond.
+    return F.timestamp_micros(F.call_function("div", _c(ns) - F.pmod(_c(ns), F.lit(1000)), F.lit(1000)))
 
 
 def stamp_to_timestamp_ntz(secs, nsecs) -> Column:

@@ -33,12 +33,14 @@ def asof_latest(left: DataFrame, right: DataFrame, group_col: str, time_col: str
     plus ``payload`` (and ``tie_col`` prefixed ``match_``).
     """
     width = max(int(tolerance), 1)
+    # Whole numbers only: nanosecond times are too long for exact division as doubles.
+    bucket = F.col(time_col) - F.pmod(F.col(time_col), F.lit(width))
     left_cols = [c for c in left.columns]
-    lb = left.select(*left_cols, F.floor(F.col(time_col) / F.lit(width)).cast("bigint").alias("_bucket"),
+    lb = left.select(*left_cols, bucket.alias("_bucket"),
                      F.lit(1).alias("_side"))
     rsel = right.select(group_col, time_col, F.col(tie_col).alias("_tie"), *payload)
-    rb = rsel.select("*", F.floor(F.col(time_col) / F.lit(width)).cast("bigint").alias("_home"))
-    copies = rb.select("*", F.explode(F.array(F.col("_home"), F.col("_home") + 1)).alias("_bucket")).drop("_home")
+    rb = rsel.select("*", bucket.alias("_home"))
+    copies = rb.select("*", F.explode(F.array(F.col("_home"), F.col("_home") + width)).alias("_bucket")).drop("_home")
     copies = copies.select(*[F.col(c) for c in copies.columns], F.lit(0).alias("_side"))
     # Pad both sides to one schema: left columns NULL on right rows and vice versa.
     all_cols = list(dict.fromkeys([*left_cols, "_bucket", "_side", "_tie", *payload]))

@@ -210,8 +210,8 @@ def index_camera_frames(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------------
 
-_SPAN_SQL = """SELECT bag_file_name, make_timestamp(CAST(floor(min(t) / 1000) AS BIGINT)) AS time_started,
-  make_timestamp(CAST(floor(max(t) / 1000) AS BIGINT)) AS time_ended
+_SPAN_SQL = """SELECT bag_file_name, make_timestamp(min(t) // 1000) AS time_started,
+  make_timestamp(max(t) // 1000) AS time_ended
 FROM (SELECT bag_file_name, record_time_ns AS t FROM bag_messages
   UNION ALL SELECT bag_file_name, record_time_ns FROM payload_messages) e GROUP BY bag_file_name"""
 
@@ -326,7 +326,7 @@ SENSOR_CONTEXT_SQL = f"""WITH m AS (
 ms AS (SELECT * FROM m WHERE topic IN (SELECT topic FROM equipment WHERE topic IS NOT NULL)),
 sens AS (SELECT ms.bag_file_name, ms.msg_index, arg_min(e.sensor_id, {{'v': -epoch_us(e.valid_from), 'i': e.sensor_id}}) AS sensor_id
   FROM ms JOIN equipment e ON e.topic = ms.topic
-    AND epoch_us(e.valid_from) <= CAST(floor(ms.record_time_ns / 1000) AS BIGINT)
+    AND epoch_us(e.valid_from) <= ms.record_time_ns // 1000
   GROUP BY ms.bag_file_name, ms.msg_index, ms.topic),
 tr AS (SELECT bag_file_name, min(trip_id) AS trip_id FROM (SELECT trip_id, unnest(bag_file_names) AS bag_file_name
   FROM trips) x GROUP BY bag_file_name)

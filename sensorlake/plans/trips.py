@@ -194,6 +194,6 @@ v AS (SELECT trip_id, avg(CAST(vtg.SpdOverGrndKmph AS DOUBLE)) AS v FROM m WHERE
 r AS (SELECT trip_id, list_sort(list(DISTINCT trim(gga.BaseStationID, '"'))) AS names FROM m
   WHERE topic IN ({", ".join(f"'{t}'" for t in GGA_TOPICS)}) AND gga.BaseStationID IS NOT NULL GROUP BY trip_id)
 SELECT t.trip_id, CAST(coalesce(s.bags, 0) AS INTEGER) AS num_of_bag_files,
-  make_timestamp(CAST(floor(s.a / 1000) AS BIGINT)) AS trip_start_time, make_timestamp(CAST(floor(s.b / 1000) AS BIGINT)) AS trip_end_time,
+  make_timestamp(s.a // 1000) AS trip_start_time, make_timestamp(s.b // 1000) AS trip_end_time,
   d.distance_m, v.v AS mean_speed_kmph, coalesce(r.names, []) AS stations_received
 FROM trips t LEFT JOIN s USING (trip_id) LEFT JOIN d USING (trip_id) LEFT JOIN v USING (trip_id) LEFT JOIN r USING (trip_id)"""

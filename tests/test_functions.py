@@ -66,3 +66,10 @@ def test_geo_point_range_and_wkt(spark):
     lon, lat = out[4].w[len("POINT("):-1].split(" ")
     assert float(lon) == -0.0001234 and float(lat) == 0.5
     assert math.isclose(out[0].p.lon, -78.1)
+
+
+def test_nanoseconds_are_truncated_to_microseconds(spark):
+    """As doubles, the last of these would round up."""
+    times_ns = [0, 999, 1_714_521_661_172_272_000, 1_714_521_661_172_272_999]
+    frame = spark.createDataFrame([(t,) for t in times_ns], "t bigint")
+    assert [r[0] for r in frame.select(F.unix_micros(times.ns_to_timestamp("t"))).collect()] == [t // 1000 for t in times_ns]
