@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sensorlake.plans import conformed, profile
+from sensorlake.sinks import tables
 
 
 def _plan(df) -> str:
@@ -20,10 +21,13 @@ def test_envelope_reads_prune_columns(spark, sf001):
     assert "ReadSchema: struct<bag_file_name:string,msg_index:bigint,topic:string>" in plan
 
 
-def test_recording_read_prunes_partitions(spark, sf001):
-    df = conformed.read_table_where(spark, sf001)
-    plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(bag_files_id" in plan
+def test_recording_read_prunes_partitions(spark, data_dir, tmp_path):
+    rows = conformed.conform_encoder(spark, f"{data_dir}/sf0.001")
+    tables.append_partitioned(rows, str(tmp_path / "encoder"))
+    one = rows.agg({"bag_files_id": "min"}).first()[0]
+    df = tables.read_where(spark, str(tmp_path / "encoder"), "bag_files_id", one)
+    assert "PartitionFilters: [isnotnull(bag_files_id" in _plan(df)
+    assert df.count() == rows.where(rows.bag_files_id == one).count() > 0
 
 
 def test_recording_fixes_filter_the_message_scan(spark, sf001):
