@@ -21,12 +21,17 @@ from sensorlake.session import new_work_dir
 from sensorlake.sinks.tables import staged
 
 LISTING_SCHEMA = "path string, file_name string, size_bytes bigint, modification_time timestamp"
+LOG_SCHEMA = "bag_file_name string, bag_files_id int, bag_file_size bigint, time_started timestamp, time_ended timestamp, parsed boolean"
 
 
 def listing_stream(spark: SparkSession, listing_dir: str, glob: str = "*.parquet") -> DataFrame:
-    """The listing snapshots arriving in ``listing_dir`` as a stream of listing rows."""
-    return (spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", 1).parquet(listing_dir))
+    """The listing snapshots arriving in ``listing_dir`` as a stream of listing rows.
+
+    A snapshot whose name matches ``glob`` is one Parquet file or a folder of them.  All files that wait
+    make one batch: a recording that several of them name is loaded once, with the size of its earliest copy.
+    """
+    # A stream takes a plain path for a folder; a pattern, which the braces make of any name, may also mean a file.
+    return spark.readStream.schema(LISTING_SCHEMA).parquet(f"{listing_dir.rstrip('/')}/{{{glob}}}")
 
 
 def run_incremental(spark: SparkSession, root: str, stream: DataFrame, warehouse: str, checkpoint: str) -> None:
@@ -50,8 +55,11 @@ def run_incremental(spark: SparkSession, root: str, stream: DataFrame, warehouse
 
 
 def ingest_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The ingest log: one row per loaded recording."""
-    return spark.read.parquet(f"{warehouse}/ingest_log").select(
+    """The ingest log: one row per loaded recording, none before the first load."""
+    path = f"{warehouse}/ingest_log"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.parquet(path).select(
         "bag_file_name", F.col("bag_files_id").cast("int"), F.col("bag_file_size").cast("bigint"),
         "time_started", "time_ended", "parsed")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -190,6 +191,28 @@ def test_a_second_listing_loads_only_its_new_recording(spark, small, tmp_path):
     assert seen == [{known[0].file_name}, {known[1].file_name}]
 
 
+def test_a_listing_stored_as_a_folder_of_files_is_loaded_whole(spark, small, tmp_path):
+    """Two files name the same recording; the log takes the size of the earlier copy, whichever file holds it."""
+    from sensorlake.streaming import incremental
+
+    for table in ("bag_messages", "payload_messages"):
+        os.symlink(f"{small}/{table}.parquet", tmp_path / f"{table}.parquet")
+    name = spark.read.parquet(f"{small}/bag_messages.parquet").first().bag_file_name
+    copies = [(f"/share/late/{name}", name, 7, dt.datetime(2024, 5, 2)), (f"/share/early/{name}", name, 5, dt.datetime(2024, 5, 1))]
+    for copy in copies:
+        spark.createDataFrame([copy], incremental.LISTING_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "bag_listing.parquet"))
+    log = incremental.ingest_incremental(spark, str(tmp_path)).collect()
+    assert [(r.bag_file_name, r.bag_file_size, r.parsed) for r in log] == [(name, 5, True)]
+
+
+def test_a_listing_without_recordings_gives_an_empty_log(spark, small, tmp_path):
+    from sensorlake.streaming import incremental
+
+    spark.createDataFrame([("/share/notes.txt", "notes.txt", 3, dt.datetime(2024, 5, 1))], incremental.LISTING_SCHEMA).write.parquet(str(tmp_path / "bag_listing.parquet"))
+    log = incremental.ingest_incremental(spark, str(tmp_path))
+    assert log.count() == 0 and log.columns == ["bag_file_name", "bag_files_id", "bag_file_size", "time_started", "time_ended", "parsed"]
+
+
 def test_a_missing_table_is_told_from_a_failed_read(spark, tmp_path):
     assert not jobs.table_exists(spark, str(tmp_path / "none"))
     (tmp_path / "bad.parquet").write_text("made up, not a table")
