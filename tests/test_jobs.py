@@ -205,6 +205,18 @@ def test_a_listing_stored_as_a_folder_of_files_is_loaded_whole(spark, small, tmp
     assert [(r.bag_file_name, r.bag_file_size, r.parsed) for r in log] == [(name, 5, True)]
 
 
+def test_recordings_listed_in_a_folder_of_files_are_merged_into_the_catalog(spark, small, tmp_path):
+    for table in ("bag_messages", "payload_messages", "trips"):
+        os.symlink(f"{small}/{table}.parquet", tmp_path / f"{table}.parquet")
+    listing = spark.read.parquet(f"{small}/bag_listing.parquet")
+    listing.repartition(3).write.parquet(str(tmp_path / "bag_listing.parquet"))
+    merged = jobs.upsert_by_key(spark, str(tmp_path))
+    messages = spark.read.parquet(f"{small}/bag_messages.parquet").select("bag_file_name").distinct()
+    loaded = messages.join(listing.select(F.col("file_name").alias("bag_file_name")), "bag_file_name", "left_semi")
+    assert loaded.count() > 1
+    assert _rows(merged.where("parsed").join(loaded, "bag_file_name").select("bag_file_name")) == _rows(loaded)
+
+
 def test_a_listing_without_recordings_gives_an_empty_log(spark, small, tmp_path):
     from sensorlake.streaming import incremental
 
