@@ -12,15 +12,18 @@ import heapq
 import math
 import re
 import sys
-from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 _MAX_WORDS = 300_000
+# Words whose n best segmentations are remembered.
+_MAX_SEARCHES = 50_000
 # Texts without spaces are one word each and hardly met again.
 _LONGEST_KEPT = 64
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -44,6 +47,7 @@ class PieceLattice:
     _of: dict[str, "PieceLattice"] = {}
 
     def __init__(self, path: str):
+        import numpy as np
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -66,9 +70,14 @@ class PieceLattice:
             value = int(model.id_to_piece(i)[3:5], 16)
             self.text_of[i], self.bytes[value] = bytes([value]), i.to_bytes(4, sys.byteorder)
         self.byte_score = min(scores) - 1
+        # The texts of all pieces in a row, to decode many ids at once.
+        self.text_size = np.array([len(t) for t in self.text_of])
+        self.text_start = np.cumsum(self.text_size) - self.text_size
+        self.all_text = np.frombuffer(b"".join(self.text_of), np.uint8)
         self._number_starts()
         self.known: dict[str, Way] = {}
         self.older: dict[str, Way] = {}
+        self.search_known = lru_cache(_MAX_SEARCHES)(self.search)
 
     def _number_starts(self) -> None:
         """The starts of pieces as a tree in arrays: node 0 is the empty start, and a node and a character lead to the next node.
@@ -254,19 +263,30 @@ class PieceLattice:
         for a, b in zip([-1, *free], [*free, len(words)]):
             parts.append([(math.fsum(scores[a + 1:b]), b"".join(ids[a + 1:b]))])
             if b < len(words):
-                parts.append(self.search(words[b], n))
+                search = self.search_known if len(words[b]) <= _LONGEST_KEPT else self.search
+                parts.append(search(words[b], n))
         return merge_best(parts, n)
 
     def decode(self, ids: bytes) -> str:
         """The text of a segmentation; the space put before the first word is taken off."""
-        return b"".join(map(self.text_of.__getitem__, array("i", ids))).decode("utf-8", "replace")[1:]
+        import numpy as np
+
+        pieces = np.frombuffer(ids, np.int32)
+        size = self.text_size[pieces]
+        upto = np.cumsum(size)
+        places = np.repeat(self.text_start[pieces] - upto + size, size)
+        places += np.arange(len(places))
+        return self.all_text[places].tobytes().decode("utf-8", "replace")[1:]
 
 
 def merge_best(parts: list[list[Path]], n: int) -> list[Path]:
     """The ``n`` best ways to take one segmentation from each part, joined in order."""
     done: list[tuple[float, list[bytes]]] = [(0.0, [])]
     for part in parts:
-        done = heapq.nlargest(n, [(s + t, [*ids, more]) for s, ids in done for t, more in part], key=lambda x: x[0])
+        ways = [(s + t, ids, more) for s, ids in done for t, more in part]
+        if len(part) > 1:
+            ways.sort(key=itemgetter(0), reverse=True)
+        done = [(s, [*ids, more]) for s, ids, more in ways[:n]]
     return [(s, b"".join(ids)) for s, ids in done]
 
 

@@ -22,6 +22,9 @@ from sensorlake.llm import (
 )
 from sensorlake.session import new_work_dir
 
+# Segmentations of a text to choose from in training; as many as SentencePiece's own command line lists by default.
+SEGMENTATIONS = 10
+
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
@@ -66,8 +69,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """The two best SentencePiece segmentations of every document."""
-    return piece_lattice.segment_texts(_documents(spark, root), tokenizer_file("piece_bpe_32k.model"), 2)
+    """The ten best SentencePiece segmentations of every document, to train on varied ones."""
+    return piece_lattice.segment_texts(_documents(spark, root), tokenizer_file("piece_bpe_32k.model"), SEGMENTATIONS)
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:

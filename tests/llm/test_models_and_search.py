@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sensorlake.llm import language_id, vector_search
 from sensorlake.llm.piece_lattice import PieceLattice, segment_texts
-from sensorlake.llm.queries import tokenizer_file
+from sensorlake.llm.queries import document_pieces, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,19 @@ def test_texts_are_restored(spark, data_dir):
     assert segment_texts(docs.limit(0), tokenizer_file("piece_bpe_32k.model"), 2).count() == 0
 
 
+def test_every_document_has_its_ten_best_segmentations(spark, data_dir, lattice):
+    rows = document_pieces(spark, f"{data_dir}/sf0.001").select("doc_id", "rank", "score", "ids", "restored").collect()
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect() if len(r.text or "") > 50}
+    assert texts and all(r.restored for r in rows)
+    found = {}
+    for r in sorted(rows, key=lambda r: r.rank):
+        found.setdefault(r.doc_id, []).append(r)
+    for doc_id in texts:
+        scores = [r.score for r in found[doc_id]]
+        assert [r.rank for r in found[doc_id]] == list(range(1, 11)) and len({tuple(r.ids) for r in found[doc_id]}) == 10
+        assert all(a >= b - 1e-6 for a, b in zip(scores, scores[1:]))
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").filter("length(text) > 300")
     model = language_id.fit_text_model(docs.filter("doc_id % 2 = 0"))
