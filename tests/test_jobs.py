@@ -50,6 +50,22 @@ def test_ingest_twice_changes_nothing(spark, small):
     assert ids.distinct().count() == ids.count()
 
 
+def test_a_load_conforms_its_messages_once(spark, small, monkeypatch):
+    publish, read = jobs.publish_rows, {}
+
+    def watched(session, warehouse, kind, valid, *rest):
+        read[kind] = valid.inputFiles()
+        publish(session, warehouse, kind, valid, *rest)
+
+    monkeypatch.setattr(jobs, "publish_rows", watched)
+    report = jobs.ingest_bags(spark, small)
+    assert report.where("rows_loaded > 0").count() > 0
+    assert set(read) == set(jobs.KINDS)
+    # Every table is filled from the checked rows, not from the messages again.
+    assert all(any(f"/checked/{kind}/" in f for f in files) for kind, files in read.items())
+    assert not [f for files in read.values() for f in files if "/messages/" in f]
+
+
 def test_validated_load_splits_every_row(spark, small):
     checked = quality.validate(spark, small)
     for df in checked.values():
