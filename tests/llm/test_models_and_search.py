@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import random
 import time
 from array import array
@@ -55,6 +56,16 @@ def test_long_texts_without_spaces_take_seconds(lattice):
         assert len({ids for _, ids in got}) == 3 and {lattice.decode(ids) for _, ids in got} == {text}
 
 
+def test_search_goes_no_further_than_the_best_texts_need(monkeypatch, spark, data_dir):
+    """In a long text many words have a close second choice, so hardly any word needs its third."""
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").filter("length(text) > 2000").orderBy("doc_id").limit(20).collect()
+    steps, pop = [], heapq.heappop
+    monkeypatch.setattr(heapq, "heappop", lambda queue: steps.append(1) or pop(queue))
+    found = PieceLattice(tokenizer_file("piece_bpe_32k.model")).segment([r.text for r in rows], 10)
+    assert len(rows) == 20 and all(len(f) == 10 for f in found)
+    assert len(steps) < 120 * len(rows)
+
+
 def test_texts_are_restored(spark, data_dir):
     odd = spark.createDataFrame([(-1, None), (-2, ""), (None, "é 漢字\n\t  x "), (-3, "a"), (-3, "a")], "doc_id long, text string")
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").unionByName(odd)
